@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.workers import ensure_importable
 from tidecast.functions.stats import chi2_sf, kolmogorov_pvalue, normal_two_sided
 
 COL = "column_name"
@@ -259,6 +260,7 @@ def category_test(base_long: DataFrame, cur_long: DataFrame, group: str | None =
                   alpha: float = 0.05) -> DataFrame:
     """Chi-square goodness of fit of current counts against baseline shares
     (two-proportion z-test when the baseline has exactly two categories)."""
+    ensure_importable(base_long.sparkSession)
     g = [group] if group else []
     bc = base_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cb"))
     bn = base_long.groupBy(COL).agg(F.count(F.lit(1)).alias("nb"), F.count_distinct("value").alias("k"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidecast.functions.calendar import calendar_columns
+from tidecast.functions.workers import ensure_importable
 from tidecast.operators.panel import by_ticker, full_window
 
 KEYS = ("ticker", "date")
@@ -146,6 +147,7 @@ def with_exponential_averages(clean: DataFrame, fast: int = 12, slow: int = 26,
     columns pass through, so later windows partitioned by ticker reuse the
     exchange this pass needs.
     """
+    ensure_importable(clean.sparkSession)
     schema = StructType(
         list(clean.schema.fields) + [StructField(c, DoubleType()) for c in EMA_COLUMNS]
     )

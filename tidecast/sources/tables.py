@@ -64,3 +64,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts.  Streams read folders; a
+    table landed as a single file is named by a glob that matches exactly that
+    file (its last character as a one-letter class), so later files dropped
+    beside it are not picked up by mistake."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
