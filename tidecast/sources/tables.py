@@ -10,37 +10,49 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, MapType,
+    StringType, StructField, StructType, TimestampType,
+)
+
+S, D, L, I, B, T, DT = (StringType(), DoubleType(), LongType(), IntegerType(), BooleanType(),
+                        TimestampType(), DateType())
+
 
-QUOTES_SCHEMA = StructType.fromDDL(
-    "seq bigint, ticker string, date string, open double, high double, low double, "
-    "close double, volume bigint, dividends double, stock_splits double, "
-    "brand_name string, industry_tag string, country string, source string, "
-    "fetched_at timestamp"
+def schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
+
+
+QUOTES_SCHEMA = schema(
+    ("seq", L), ("ticker", S), ("date", S), ("open", D), ("high", D), ("low", D),
+    ("close", D), ("volume", L), ("dividends", D), ("stock_splits", D),
+    ("brand_name", S), ("industry_tag", S), ("country", S), ("source", S),
+    ("fetched_at", T),
 )
 
-UNIVERSE_SCHEMA = StructType.fromDDL(
-    "ticker string, brand_name string, country string, industry_tag string, added_at timestamp"
+UNIVERSE_SCHEMA = schema(
+    ("ticker", S), ("brand_name", S), ("country", S), ("industry_tag", S), ("added_at", T)
 )
 
-REQUESTS_SCHEMA = StructType.fromDDL(
-    "request_id string, received_at timestamp, signature_name string, ticker string, "
-    "past_horizon int, model_id string, "
-    "series struct<date: array<string>, close: array<double>>"
+SERIES_TYPE = StructType([StructField("date", ArrayType(S)), StructField("close", ArrayType(D))])
+
+REQUESTS_SCHEMA = schema(
+    ("request_id", S), ("received_at", T), ("signature_name", S), ("ticker", S),
+    ("past_horizon", I), ("model_id", S), ("series", SERIES_TYPE),
 )
 
-RUNS_SCHEMA = StructType.fromDDL(
-    "run_id string, experiment string, started_at timestamp, active boolean, "
-    "params map<string,string>, tags map<string,string>, metrics map<string,double>"
+RUNS_SCHEMA = schema(
+    ("run_id", S), ("experiment", S), ("started_at", T), ("active", B),
+    ("params", MapType(S, S)), ("tags", MapType(S, S)), ("metrics", MapType(S, D)),
 )
 
-ALIAS_EVENTS_SCHEMA = StructType.fromDDL(
-    "event_id bigint, model_name string, alias string, run_id string, version int, "
-    "bundle_uri string, changed_at timestamp"
+ALIAS_EVENTS_SCHEMA = schema(
+    ("event_id", L), ("model_name", S), ("alias", S), ("run_id", S), ("version", I),
+    ("bundle_uri", S), ("changed_at", T),
 )
 
-GRID_FACTORS_SCHEMA = StructType.fromDDL(
-    "grid string, position int, factor string, levels array<string>"
+GRID_FACTORS_SCHEMA = schema(
+    ("grid", S), ("position", I), ("factor", S), ("levels", ArrayType(S))
 )
 
 SCHEMAS: dict[str, StructType] = {
