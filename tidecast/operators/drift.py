@@ -136,11 +136,13 @@ def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str) -> Data
     withr = looked.withColumn("r", F.when(j < m, rank_r)).join(_rank_lookup(cum, ranks), [COL, "r"], "left")
     I = (F.col("value") * F.col("cle") - F.col("sle")) / n
     rows = withr.withColumn("I", I)
+    # Tied values must keep the order their row numbers gave them.
+    wj = Window.partitionBy(group, COL).orderBy("value", "j")
     rows = rows.select(
         "*",
-        F.lead("value").over(wg).alias("b"),
-        F.lead("I").over(wg).alias("Ib"),
-        F.lead("clt").over(wg).alias("clt_b"),
+        F.lead("value").over(wj).alias("b"),
+        F.lead("I").over(wj).alias("Ib"),
+        F.lead("clt").over(wj).alias("clt_b"),
     )
     a, b, L = F.col("value"), F.col("b"), j.cast("double") / m
     Iq = (F.col("q") * F.col("ccq") - F.col("csq")) / n
