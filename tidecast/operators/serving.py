@@ -126,7 +126,9 @@ def serve(parsed: DataFrame, clean: DataFrame, resolved: DataFrame, model) -> tu
     ``model`` scores origin rows (every run is bound to it here)."""
     checked = request_checks(parsed)
     histories = data_histories(checked).unionByName(symbol_histories(checked, clean))
-    feats = request_features(histories)
+    histories = histories.checkpoint(eager=True)
+    # Validation and forecasting both read the features: materialise once.
+    feats = request_features(histories).checkpoint(eager=True)
     status = validate_requests(parsed, clean, histories, feats)
     res = resolved.select("request_id", F.col("run_id").alias("model_run_id"), "resolved")
     st = status.join(res, "request_id", "left").select(

@@ -26,6 +26,9 @@ def scored_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     clean = clean_panel_job(spark, root)
     cutoff = C.date_cutoff(clean)
     scored = C.with_split(score_panel(scored_supervised(spark, root, 1)), cutoff)
+    # Every drift statistic reads this table several times: materialise it
+    # once in the shared checkpoint folder instead of re-deriving features.
+    scored = scored.checkpoint(eager=True)
     return (scored.where(F.col("split") == "train").drop("split"),
             scored.where(F.col("split") == "test").drop("split"))
 
@@ -47,7 +50,7 @@ def wasserstein_drift_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _feature_split(spark, root):
     clean = clean_panel_job(spark, root)
-    feats = C.with_split(I.build_features(clean, calendar=True), C.date_cutoff(clean))
+    feats = C.with_split(I.build_features(clean, calendar=True), C.date_cutoff(clean)).checkpoint(eager=True)
     return feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
 
 
