@@ -14,18 +14,18 @@ def dedupe_panel(quotes: DataFrame, keep: str = "first") -> DataFrame:
     """One row per (ticker, trading day): the line with the smallest seq
     (``keep="first"``) or the largest (``"last"``).
 
-    The choice is a min/max of a (seq, close) struct in a hash aggregate, so
-    Spark combines repeated lines map-side before shuffling; a ticker that is
-    re-fetched thousands of times costs one partial row per task and key.
+    The choice is ``min_by``/``max_by`` on seq in a hash aggregate (the
+    chosen line's close is kept even when null), so Spark combines repeated
+    lines map-side before shuffling; a ticker that is re-fetched thousands of
+    times costs one partial row per task and key.
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
     dated = normalize_quote_dates(quotes).where(F.col("trade_date").isNotNull())
-    pick = F.min if keep == "first" else F.max
+    pick_by, pick = (F.min_by, F.min) if keep == "first" else (F.max_by, F.max)
     return (
         dated.groupBy("ticker", F.col("trade_date").alias("date"))
-        .agg(pick(F.struct("seq", "close")).alias("kept"))
-        .select("ticker", "date", F.col("kept.close").alias("close"), F.col("kept.seq").alias("seq"))
+        .agg(pick_by("close", "seq").alias("close"), pick("seq").alias("seq"))
     )
 
 

@@ -167,16 +167,20 @@ def macd(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- full table
 
 def indicator_table(clean: DataFrame, lags: int = 3, calendar: bool = True) -> DataFrame:
-    """Every indicator on every clean row, nulls kept (warm-up rows included)."""
-    base = with_exponential_averages(clean.select(*KEYS, "close", "returns"))
+    """Every indicator on every clean row, nulls kept (warm-up rows included).
+
+    The windowed indicators come first and the grouped pandas pass for the
+    exponential averages last: the pass needs rows clustered and sorted by
+    ticker, which the windows' output already is, so the whole table costs at
+    most the one exchange that clusters the clean panel (none when it is read
+    from a ticker-bucketed table)."""
     cols = [
         *KEYS, "close", "returns", *lag_columns(lags), sma_column(10), sma_column(50),
-        "ema_12", "ema_26", "macd", "macd_signal", "macd_hist",
         *bollinger_columns(), rsi_column(), roc_column(),
     ]
     if calendar:
         cols += calendar_columns("date")
-    return base.select(*cols)
+    return with_exponential_averages(clean.select(*cols))
 
 
 def build_features(clean: DataFrame, lags: int = 3, calendar: bool = True) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,17 +49,25 @@ def job_folder(spark: SparkSession, data_root: str, job: str) -> str:
     return os.path.join(os.path.dirname(root.rstrip("/")), "tidecast-jobs", tag, job)
 
 
-def persist_by_ticker(df: DataFrame, spark: SparkSession, partitions: int | None = None) -> DataFrame:
-    """Hash-partition by ticker, sort each partition by (ticker, date) and cut
-    the lineage with a reliable checkpoint in the shared folder.
+def persist_by_ticker(df: DataFrame, spark: SparkSession, buckets: int | None = None) -> DataFrame:
+    """Write a panel as a table bucketed by ticker and sorted by (ticker, date)
+    in the shared checkpoint folder, and read it back.
 
-    The checkpointed plan keeps its ticker partitioning, so per-ticker windows
-    and grouped passes read it without another exchange, and a lost executor
-    re-reads the checkpoint instead of recomputing cleaning."""
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartition(n, "ticker").sortWithinPartitions("ticker", "date")
-    return clustered.checkpoint(eager=True)
+    The bucketed scan reports its ticker partitioning, so per-ticker windows
+    and grouped pandas passes over it plan no exchange, and a lost executor
+    re-reads the written files instead of recomputing cleaning.  Each call
+    writes a fresh folder, so plans still reading an earlier copy are never
+    disturbed."""
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token = uuid.uuid4().hex
+    path = os.path.join(os.path.dirname(root.rstrip("/")), "tidecast-tables", token)
+    name = f"tidecast_panel_{token}"
+    (df.write.mode("errorifexists").bucketBy(n, "ticker").sortBy("ticker", "date")
+       .option("path", path).saveAsTable(name))
+    return spark.table(name)
 
 
 def write_by_ticker(df: DataFrame, path: str, partitions: int | None = None) -> None:
