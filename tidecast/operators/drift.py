@@ -71,28 +71,73 @@ def baseline_stats(base_long: DataFrame) -> DataFrame:
         F.stddev_pop("value").alias("std"))
 
 
-def cumulative_counts(base_long: DataFrame) -> DataFrame:
-    """(column, value, cum_cnt, cum_sum): counts and sums of baseline values
-    ≤ value, over distinct values only."""
+VALUE_BUCKETS = 32
+
+
+def value_bounds(base_long: DataFrame, buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """Per column, buckets − 1 approximate quantiles of the baseline values:
+    range boundaries that split each column's work into ``buckets`` tasks.
+    They come from Spark's mergeable quantile sketch, so computing them
+    needs bounded memory; only their order matters for exactness."""
+    levels = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
+    return base_long.groupBy(COL).agg(F.percentile_approx("value", levels, 1000).alias("bounds"))
+
+
+def bucket_of(value: Column, bounds: Column) -> Column:
+    """Number of boundaries strictly below the value: monotone in the value,
+    and equal values share a bucket."""
+    return F.size(F.filter(bounds, lambda b: b < value))
+
+
+def _bucket_offsets(totals: DataFrame, buckets: int, sums: list[str]) -> DataFrame:
+    """Per (column, bucket) for every bucket 0..buckets−1, the sums of the
+    earlier buckets.  The table has columns × buckets rows."""
+    cols = totals.select(COL).distinct()
+    every = cols.select(COL, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
+    full = every.join(totals, [COL, "bucket"], "left").na.fill(0, subset=sums)
+    w = Window.partitionBy(COL).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return full.select(COL, "bucket", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before")
+                                        for c in sums], *sums)
+
+
+def cumulative_counts(base_long: DataFrame, bounds: DataFrame | None = None,
+                      buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """(column, bucket, value, cum_cnt, cum_sum): counts and sums of baseline
+    values ≤ value over distinct values, with each column split into value
+    ranges; running sums run inside a range and add the earlier ranges'
+    totals, so no task holds a whole column."""
+    bounds = bounds if bounds is not None else value_bounds(base_long, buckets)
     vc = base_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(COL).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return vc.select(COL, "value", F.sum("cnt").over(w).alias("cum_cnt"),
-                     F.sum(F.col("value") * F.col("cnt")).over(w).alias("cum_sum"))
-
-
-def _value_lookup(cum: DataFrame, points: DataFrame) -> DataFrame:
+    vc = vc.join(F.broadcast(bounds), COL).withColumn("bucket", bucket_of(F.col("value"), F.col("bounds")))
+    totals = vc.groupBy(COL, "bucket").agg(F.sum("cnt").alias("cnt"),
+                                           F.sum(F.col("value") * F.col("cnt")).alias("vsum"))
+    offsets = _bucket_offsets(totals, buckets, ["cnt", "vsum"]).select(COL, "bucket", "cnt_before", "vsum_before")
+    w = Window.partitionBy(COL, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = vc.select(COL, "bucket", "value", F.sum("cnt").over(w).alias("c"),
+                      F.sum(F.col("value") * F.col("cnt")).over(w).alias("s"))
+    return local.join(F.broadcast(offsets), [COL, "bucket"]).select(
+        COL, "bucket", "value", (F.col("c") + F.col("cnt_before")).alias("cum_cnt"),
+        (F.col("s") + F.col("vsum_before")).alias("cum_sum"))
+
+
+def _value_lookup(cum: DataFrame, points: DataFrame, bounds: DataFrame, offsets: DataFrame) -> DataFrame:
     """For distinct current values x: baseline count and sum of values ≤ x
-    (cle, sle) and count of values < x (clt)."""
-    base = cum.select(COL, F.col("value").alias("key"), F.lit(0).alias("t"), "cum_cnt", "cum_sum")
-    q_le = points.select(COL, F.col("value").alias("key"), F.lit(1).alias("t"),
-                         F.lit(None).cast("long").alias("cum_cnt"), F.lit(None).cast("double").alias("cum_sum"))
+    (cle, sle) and count of values < x (clt).  Lookups run per value range;
+    a value with no baseline value before it in its range takes the earlier
+    ranges' totals."""
+    pts = points.join(F.broadcast(bounds), COL).select(
+        COL, "value", bucket_of(F.col("value"), F.col("bounds")).alias("bucket"))
+    base = cum.select(COL, "bucket", F.col("value").alias("key"), F.lit(0).alias("t"), "cum_cnt", "cum_sum")
+    q_le = pts.select(COL, "bucket", F.col("value").alias("key"), F.lit(1).alias("t"),
+                      F.lit(None).cast("long").alias("cum_cnt"), F.lit(None).cast("double").alias("cum_sum"))
     q_lt = q_le.withColumn("t", F.lit(-1))
-    w = Window.partitionBy(COL).orderBy("key", "t").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(COL, "bucket").orderBy("key", "t").rowsBetween(Window.unboundedPreceding, 0)
     u = base.unionByName(q_le).unionByName(q_lt).select(
-        COL, "key", "t",
-        F.coalesce(F.last("cum_cnt", True).over(w), F.lit(0)).alias("c"),
-        F.coalesce(F.last("cum_sum", True).over(w), F.lit(0.0)).alias("s"),
+        COL, "bucket", "key", "t", F.last("cum_cnt", True).over(w).alias("c"),
+        F.last("cum_sum", True).over(w).alias("s"),
     ).where(F.col("t") != 0)
+    u = u.join(F.broadcast(offsets), [COL, "bucket"]).select(
+        COL, "key", "t", F.coalesce("c", "cnt_before").alias("c"), F.coalesce("s", "vsum_before").alias("s"))
     return u.groupBy(COL, F.col("key").alias("value")).agg(
         F.max(F.when(F.col("t") == 1, F.col("c"))).alias("cle"),
         F.max(F.when(F.col("t") == 1, F.col("s"))).alias("sle"),
@@ -100,14 +145,21 @@ def _value_lookup(cum: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _rank_lookup(cum: DataFrame, ranks: DataFrame) -> DataFrame:
+def _rank_lookup(cum: DataFrame, ranks: DataFrame, offsets: DataFrame) -> DataFrame:
     """For ranks r: the smallest baseline value whose cumulative count is
-    ≥ r, with that value's cumulative count and sum."""
-    base = cum.select(COL, F.col("cum_cnt").alias("key"), F.lit(0).alias("t"), F.col("value").alias("q"),
-                      F.col("cum_cnt").alias("ccq"), F.col("cum_sum").alias("csq"))
-    qs = ranks.select(COL, F.col("r").alias("key"), F.lit(1).alias("t"), F.lit(None).cast("double").alias("q"),
-                      F.lit(None).cast("long").alias("ccq"), F.lit(None).cast("double").alias("csq"))
-    w = Window.partitionBy(COL).orderBy(F.col("key").desc(), "t").rowsBetween(Window.unboundedPreceding, 0)
+    ≥ r, with that value's cumulative count and sum.  A rank is sent to the
+    value range whose cumulative counts cover it."""
+    ends = offsets.groupBy(COL).agg(
+        F.sort_array(F.collect_list(F.col("cnt_before") + F.col("cnt"))).alias("ends"))
+    rk = ranks.join(F.broadcast(ends), COL).select(
+        COL, "r", F.size(F.filter("ends", lambda e: e < F.col("r"))).alias("bucket"))
+    base = cum.select(COL, "bucket", F.col("cum_cnt").alias("key"), F.lit(0).alias("t"),
+                      F.col("value").alias("q"), F.col("cum_cnt").alias("ccq"), F.col("cum_sum").alias("csq"))
+    qs = rk.select(COL, "bucket", F.col("r").alias("key"), F.lit(1).alias("t"),
+                   F.lit(None).cast("double").alias("q"), F.lit(None).cast("long").alias("ccq"),
+                   F.lit(None).cast("double").alias("csq"))
+    w = Window.partitionBy(COL, "bucket").orderBy(F.col("key").desc(), "t").rowsBetween(
+        Window.unboundedPreceding, 0)
     u = base.unionByName(qs).select(
         COL, "key", "t", F.last("q", True).over(w).alias("q"),
         F.last("ccq", True).over(w).alias("ccq"), F.last("csq", True).over(w).alias("csq"),
@@ -115,25 +167,46 @@ def _rank_lookup(cum: DataFrame, ranks: DataFrame) -> DataFrame:
     return u.select(COL, F.col("key").alias("r"), "q", "ccq", "csq").distinct()
 
 
+def _offsets_from(cum: DataFrame) -> DataFrame:
+    """Per (column, bucket) over every bucket: counts and sums of the earlier
+    buckets (cnt_before, vsum_before) and the bucket's own count (cnt)."""
+    totals = cum.groupBy(COL, "bucket").agg(
+        (F.max("cum_cnt") - F.min("cum_cnt")).alias("_span"), F.max("cum_cnt").alias("_end"),
+        F.max("cum_sum").alias("_send"))
+    # Ends of each bucket as cumulative values; earlier ends give the offsets.
+    cols = cum.select(COL).distinct()
+    every = cols.select(COL, F.explode(F.sequence(F.lit(0), F.lit(VALUE_BUCKETS - 1))).alias("bucket"))
+    full = every.join(totals, [COL, "bucket"], "left")
+    w = Window.partitionBy(COL).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before_c = F.coalesce(F.max("_end").over(w), F.lit(0))
+    before_s = F.coalesce(F.last("_send", True).over(w), F.lit(0.0))
+    out = full.select(COL, "bucket", "_end", before_c.alias("cnt_before"), before_s.alias("vsum_before"))
+    return out.select(COL, "bucket", "cnt_before", "vsum_before",
+                      (F.coalesce(F.col("_end"), F.col("cnt_before")) - F.col("cnt_before")).alias("cnt"))
+
+
 # ---------------------------------------------------------------- numeric tests per group
 
 def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str) -> DataFrame:
     """Per (group, column): n, m, exact Wasserstein distance and KS gap of the
     group's current values against the whole baseline."""
     stats = baseline_stats(base_long)
-    cum = cumulative_counts(base_long)
+    bounds = value_bounds(base_long)
+    cum = cumulative_counts(base_long, bounds)
+    offsets = _offsets_from(cum)
     wg = Window.partitionBy(group, COL).orderBy("value")
     cur = cur_long.select(
         group, COL, "value",
         F.row_number().over(wg).alias("j"),
         F.count(F.lit(1)).over(Window.partitionBy(group, COL)).alias("m"),
     )
-    looked = cur.join(_value_lookup(cum, cur_long.select(COL, "value").distinct()), [COL, "value"])
+    looked = cur.join(_value_lookup(cum, cur_long.select(COL, "value").distinct(), bounds, offsets),
+                      [COL, "value"])
     looked = looked.join(stats.select(COL, "n", "total"), COL)
     n, m, j = F.col("n"), F.col("m"), F.col("j")
     ranks = looked.where(j < m).select(COL, ((j * n + m - 1) / m).cast("long").alias("r")).distinct()
     rank_r = ((j * n + m - 1) / m).cast("long")
-    withr = looked.withColumn("r", F.when(j < m, rank_r)).join(_rank_lookup(cum, ranks), [COL, "r"], "left")
+    withr = looked.withColumn("r", F.when(j < m, rank_r)).join(_rank_lookup(cum, ranks, offsets), [COL, "r"], "left")
     I = (F.col("value") * F.col("cle") - F.col("sle")) / n
     rows = withr.withColumn("I", I)
     # Tied values must keep the order their row numbers gave them.
@@ -179,18 +252,32 @@ def ks_scores(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 # ---------------------------------------------------------------- whole-sample Wasserstein
 
-def wasserstein_distance(base_long: DataFrame, cur_long: DataFrame) -> DataFrame:
+def wasserstein_distance(base_long: DataFrame, cur_long: DataFrame,
+                         buckets: int = VALUE_BUCKETS) -> DataFrame:
     """Per column: area between the two empirical CDFs.  Both samples are
-    reduced to value counts, merged, and the CDF gap is a running sum."""
+    reduced to value counts and merged; the CDF gap is a running sum of
+    weights, computed per value range with the earlier ranges' totals carried
+    in, so the work spreads over columns × ranges tasks."""
     nb = base_long.groupBy(COL).agg(F.count(F.lit(1)).alias("nb"))
     nc = cur_long.groupBy(COL).agg(F.count(F.lit(1)).alias("nc"))
     wb = base_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cb"))
     wc = cur_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cc"))
-    j = wb.join(wc, [COL, "value"], "full").join(nb, COL).join(nc, COL)
+    j = wb.join(wc, [COL, "value"], "full").join(F.broadcast(nb), COL).join(F.broadcast(nc), COL)
     weight = F.coalesce(F.col("cb"), F.lit(0)) / F.col("nb") - F.coalesce(F.col("cc"), F.lit(0)) / F.col("nc")
-    w = Window.partitionBy(COL).orderBy("value")
-    running = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    steps = j.select(COL, "value", running.alias("gap"), F.lead("value").over(w).alias("next"))
+    bounds = value_bounds(base_long, buckets)
+    j = j.join(F.broadcast(bounds), COL).select(
+        COL, "value", weight.alias("w"), bucket_of(F.col("value"), F.col("bounds")).alias("bucket"))
+    tot = j.groupBy(COL, "bucket").agg(F.sum("w").alias("w"), F.min("value").alias("vmin"))
+    wbk = Window.partitionBy(COL).orderBy("bucket")
+    off = tot.select(
+        COL, "bucket",
+        F.coalesce(F.sum("w").over(wbk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("w_before"),
+        F.lead("vmin").over(wbk).alias("next_min"))
+    w = Window.partitionBy(COL, "bucket").orderBy("value")
+    steps = j.join(F.broadcast(off), [COL, "bucket"]).select(
+        COL, "value",
+        (F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)) + F.col("w_before")).alias("gap"),
+        F.coalesce(F.lead("value").over(w), F.col("next_min")).alias("next"))
     return steps.groupBy(COL).agg(
         F.sum(F.abs("gap") * F.coalesce(F.col("next") - F.col("value"), F.lit(0.0))).alias("distance"))
 
