@@ -147,10 +147,23 @@ def refresh_drift_report_job(spark: SparkSession, root: str, backfill: int = 20)
     return spark.read.parquet(path)
 
 
+def metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    """The daily metrics table as dashboards read it; refreshed first when it
+    has not been written yet."""
+    path = f"{job_folder(spark, root, 'drift_metrics')}/daily_metrics"
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        return spark.read.parquet(path)
+    return refresh_drift_report_job(spark, root)
+
+
 def metric_series_job(spark: SparkSession, root: str, column: str = "prediction_drift",
                       limit: int = 50) -> DataFrame:
-    return D.metric_series(refresh_drift_report_job(spark, root), column, limit)
+    """A dashboard series of one daily metric, newest first."""
+    return D.metric_series(metrics_table(spark, root), column, limit)
 
 
 def ticker_count_range_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.ticker_count_range(refresh_drift_report_job(spark, root))
+    """Smallest and largest daily row count in the metrics table."""
+    return D.ticker_count_range(metrics_table(spark, root))

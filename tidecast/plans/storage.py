@@ -7,6 +7,7 @@ session without that setting gets a private folder, created once per session.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -38,14 +39,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@functools.lru_cache(maxsize=1)
+def build_digest() -> str:
+    """Digest of this library's source files: outputs of different builds
+    live in different folders and never mix."""
+    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(pkg)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                full = os.path.join(folder, name)
+                h.update(os.path.relpath(full, pkg).encode())
+                with open(full, "rb") as f:
+                    h.update(f.read())
+    return h.hexdigest()[:12]
+
+
 def job_folder(spark: SparkSession, data_root: str, job: str) -> str:
-    """A stable folder for one job over one data root, under the checkpoint
-    folder.  The same job over the same data reuses its folder, so reruns
-    overwrite or merge into the same tables."""
+    """A stable folder for one job over one data root and library build,
+    under the checkpoint folder.  The same job over the same data reuses its
+    folder, so reruns overwrite or merge into the same tables."""
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    tag = hashlib.sha1(os.path.abspath(data_root).encode()).hexdigest()[:12]
+    key = f"{os.path.abspath(data_root)}|{build_digest()}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(os.path.dirname(root.rstrip("/")), "tidecast-jobs", tag, job)
 
 
