@@ -102,3 +102,30 @@ def test_missing_share(spark):
     d = dt.date(2025, 1, 1)
     df = spark.createDataFrame([(d, 1.0), (d, None), (d, float("nan")), (d, 2.0)], "date date, prediction double")
     assert D.missing_share(df).first()["share_missing"] == pytest.approx(0.5)
+
+
+def test_daily_drift_routes_columns_to_their_tests(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(4)
+    base_rows = [(float(x), float(i % 3)) for i, x in enumerate(rng.normal(0, 1, 1200))]
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    cur_rows = [(d1, float(x), 0.0) for x in rng.normal(0, 1, 30)] + \
+               [(d2, float(x), float(i % 2)) for i, x in enumerate(rng.normal(2, 1, 30))]
+    base = spark.createDataFrame(base_rows, "x double, c double")
+    cur = spark.createDataFrame(cur_rows, "date date, x double, c double")
+    daily = {(r["date"], r["column_name"]): r for r in D.daily_drift(base, cur, ["x", "c"]).collect()}
+    bx = np.array([r[0] for r in base_rows])
+    for d in (d1, d2):
+        cx = np.array([r[1] for r in cur_rows if r[0] == d])
+        assert daily[(d, "x")]["score"] == pytest.approx(brute(bx, cx)[0] / np.std(bx), rel=1e-9)
+        assert daily[(d, "x")]["drifted"] == (daily[(d, "x")]["score"] >= 0.1)
+    assert daily[(d2, "x")]["drifted"]
+    # Baseline shares 1/3 each; day 1 is all 0: JS distance of (1/3,1/3,1/3) vs (1,0,0).
+    p, q = np.array([1 / 3] * 3), np.array([1.0, 0, 0])
+    m = (p + q) / 2
+    js = 0.5 * np.sum(p * np.log(p / m)) + 0.5 * np.sum(q[q > 0] * np.log(q[q > 0] / m[q > 0]))
+    assert daily[(d1, "c")]["score"] == pytest.approx(math.sqrt(js))
+    counts = {r["date"]: r["num_drifted_columns"] for r in D.drifted_columns(
+        D.daily_drift(base, cur, ["x", "c"]), cur, 2).collect()}
+    assert counts == {d: sum(daily[(d, c)]["drifted"] for c in ("x", "c")) for d in (d1, d2)}

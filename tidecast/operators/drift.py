@@ -379,28 +379,36 @@ def category_test(base_long: DataFrame, cur_long: DataFrame, group: str | None =
 def daily_drift(baseline: DataFrame, current: DataFrame, columns: list[str],
                 date_col: str = "date") -> DataFrame:
     """Per (date, column): score and drifted flag by the test chosen for the
-    column.  Rows of each column are routed to their test by a join with the
-    choice table, so each test sees only its own columns."""
-    choice = choose_drift_test(baseline, columns).select(COL, "test")
-    base_long = long_values(baseline, columns).join(choice, COL)
-    cur_long = long_values(current, columns, [date_col]).join(choice, COL)
-
-    def pick(long: DataFrame, tests: tuple[str, ...]) -> DataFrame:
-        return long.where(F.col("test").isin(*tests)).drop("test")
-
-    num_b, num_c = pick(base_long, ("wasserstein", "ks")), pick(cur_long, ("wasserstein", "ks"))
-    tests = numeric_tests(num_b, num_c, date_col).join(choice, COL)
-    w = wasserstein_scores(tests.where(F.col("test") == "wasserstein"), num_b).select(
-        date_col, COL, "score", "drifted")
-    k = ks_scores(tests.where(F.col("test") == "ks")).select(date_col, COL, "score", "drifted")
-    cat_b = categories(pick(base_long, ("jensen_shannon",)))
-    cat_c = categories(pick(cur_long, ("jensen_shannon",)))
-    js = jensen_shannon(cat_b, cat_c, date_col).select(date_col, COL, "score", "drifted")
-    ct_b = categories(pick(base_long, ("chi_square", "z_test")))
-    ct_c = categories(pick(cur_long, ("chi_square", "z_test")))
-    ct = category_test(ct_b, ct_c, date_col).select(
-        date_col, COL, F.col("p_value").alias("score"), "drifted")
-    return w.unionByName(k).unionByName(js).unionByName(ct)
+    column.  The choice table has one row per monitored column, so it is read
+    at planning time and only the tests some column needs are planned."""
+    chosen: dict[str, list[str]] = {}
+    for r in choose_drift_test(baseline, columns).collect():
+        chosen.setdefault(r["test"], []).append(r[COL])
+    parts = []
+    numeric = chosen.get("wasserstein", []) + chosen.get("ks", [])
+    if numeric:
+        num_b = long_values(baseline, numeric)
+        tests = numeric_tests(num_b, long_values(current, numeric, [date_col]), date_col)
+        if chosen.get("wasserstein"):
+            w = tests.where(F.col(COL).isin(*chosen["wasserstein"]))
+            parts.append(wasserstein_scores(w, num_b).select(date_col, COL, "score", "drifted"))
+        if chosen.get("ks"):
+            k = tests.where(F.col(COL).isin(*chosen["ks"]))
+            parts.append(ks_scores(k).select(date_col, COL, "score", "drifted"))
+    if chosen.get("jensen_shannon"):
+        cols = chosen["jensen_shannon"]
+        js = jensen_shannon(categories(long_values(baseline, cols)),
+                            categories(long_values(current, cols, [date_col])), date_col)
+        parts.append(js.select(date_col, COL, "score", "drifted"))
+    cat_cols = chosen.get("chi_square", []) + chosen.get("z_test", [])
+    if cat_cols:
+        ct = category_test(categories(long_values(baseline, cat_cols)),
+                           categories(long_values(current, cat_cols, [date_col])), date_col)
+        parts.append(ct.select(date_col, COL, F.col("p_value").alias("score"), "drifted"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def prediction_drift(daily: DataFrame, date_col: str = "date") -> DataFrame:
