@@ -156,3 +156,21 @@ WHERE ticker IN (SELECT ticker FROM universe)
 
 SAMPLE_PANEL_SQL = "WITH" + _CLEAN + """
 SELECT ticker, date, close, returns FROM clean WHERE date >= DATE '2025-12-31' - INTERVAL 1826 DAY"""
+
+TICKER_QUALITY_REPORT_SQL = "WITH" + _RETURNS + """,
+l AS (SELECT ticker, count(*) AS lines, count(DISTINCT seq) AS distinct_lines,
+             count(*) FILTER (WHERE trade_date IS NULL) AS bad_date_lines,
+             count(*) FILTER (WHERE trade_date IS NOT NULL) AS dated
+      FROM dated GROUP BY 1),
+g AS (SELECT ticker, date, close, date - lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap FROM deduped),
+d AS (SELECT ticker, count(*) AS trading_days, count(*) FILTER (WHERE close IS NULL) AS missing_closes,
+             count(*) FILTER (WHERE close <= 0) AS nonpositive_closes, min(date) AS first_date,
+             max(date) AS last_date, max(gap) AS max_gap_days
+      FROM g GROUP BY 1),
+r AS (SELECT ticker, count(*) AS clean_rows, count(*) FILTER (WHERE abs(returns) > 0.5) AS spike_days
+      FROM rets WHERE returns IS NOT NULL GROUP BY 1)
+SELECT l.ticker, lines, distinct_lines, bad_date_lines, dated - coalesce(trading_days, 0) AS repeated_lines,
+       coalesce(trading_days, 0) AS trading_days, coalesce(missing_closes, 0) AS missing_closes,
+       coalesce(nonpositive_closes, 0) AS nonpositive_closes, first_date, last_date, max_gap_days,
+       coalesce(clean_rows, 0) AS clean_rows, coalesce(spike_days, 0) AS spike_days
+FROM l LEFT JOIN d USING (ticker) LEFT JOIN r USING (ticker)"""

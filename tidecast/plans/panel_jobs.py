@@ -128,3 +128,10 @@ def make_supervised_job(spark: SparkSession, root: str, first_lead: int = 0,
                         calendar: bool = False) -> DataFrame:
     """Training rows: features and five aligned labels; empty is an error."""
     return S.require_rows(supervised(spark, root, first_lead, calendar), "make_supervised")
+
+
+def ticker_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker data quality of the landed quotes."""
+    from tidecast.operators.quality import ticker_quality_report
+
+    return ticker_quality_report(quotes(spark, root))
