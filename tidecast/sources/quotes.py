@@ -87,15 +87,18 @@ def quarantine_bad_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def write_snapshot(snapshot: DataFrame, path: str) -> None:
+def write_snapshot(snapshot: DataFrame, path: str, files_per_partition: int = 8) -> None:
     """Write snapshot rows partitioned by source and access_date.
 
     Dynamic partition overwrite replaces only the partitions present in this
     input, so re-running an interrupted load rewrites the same partitions and
-    leaves every other access date untouched.
+    leaves every other access date untouched.  Rows are spread over up to
+    ``files_per_partition`` tasks per partition by a hash of seq, so one large
+    landing day is not written by a single task.
     """
+    salt = F.pmod(F.xxhash64("seq"), F.lit(files_per_partition))
     (
-        snapshot.repartition("source", "access_date")
+        snapshot.repartition("source", "access_date", salt)
         .sortWithinPartitions("ticker", "trade_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
