@@ -44,15 +44,3 @@ def make_supervised(clean: DataFrame, lags: int = 3, calendar: bool = False, ste
     """Training rows from a clean panel (see :func:`supervised_from_features`)."""
     features = build_features(clean, lags, calendar)
     return supervised_from_features(features, lags, calendar, steps, first_lead)
-
-
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """Pass ``df`` through, failing the job when it turns out empty.
-
-    The check is a scalar subquery evaluated by the same job, so the data is
-    not collected to the driver."""
-    n = df.agg(F.count(F.lit(1)).alias("n")).select(
-        F.when(F.col("n") > 0, F.col("n")).otherwise(
-            F.raise_error(F.lit(f"{what}: empty result")).cast("long"))
-    ).scalar()
-    return df.where(n > 0)

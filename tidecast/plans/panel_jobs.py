@@ -126,8 +126,14 @@ def supervised(spark: SparkSession, root: str, first_lead: int = 0,
 
 def make_supervised_job(spark: SparkSession, root: str, first_lead: int = 0,
                         calendar: bool = False) -> DataFrame:
-    """Training rows: features and five aligned labels; empty is an error."""
-    return S.require_rows(supervised(spark, root, first_lead, calendar), "make_supervised")
+    """Training rows: features and five aligned labels; empty is an error.
+
+    The table is materialised once in the checkpoint folder, so the emptiness
+    check reads the written rows instead of recomputing the features."""
+    rows = supervised(spark, root, first_lead, calendar).checkpoint(eager=True)
+    if rows.isEmpty():
+        raise ValueError("make_supervised: no ticker has enough history for a training row")
+    return rows
 
 
 def ticker_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
