@@ -40,12 +40,13 @@ def test_daily_engine_matches_brute_force(spark):
     days = {g: np.round(rng.normal(0.3 * (g % 3), 1 + 0.2 * g, 5 + 7 * g), 1) for g in range(6)}
     days[6] = np.array([base[0]])  # a single value equal to a baseline value
     cur = [(g, float(v)) for g, vals in days.items() for v in vals]
-    got = {r["g"]: (r["distance"], r["statistic"]) for r in
-           D.numeric_tests(long_df(spark, base), long_df(spark, cur, group=True), "g").collect()}
-    for g, vals in days.items():
-        area, ks = brute(base, vals)
-        assert got[g][0] == pytest.approx(area, abs=1e-9), g
-        assert got[g][1] == pytest.approx(ks, abs=1e-12), g
+    for buckets in (1, 7, 32):
+        got = {r["g"]: (r["distance"], r["statistic"]) for r in
+               D.numeric_tests(long_df(spark, base), long_df(spark, cur, group=True), "g", buckets).collect()}
+        for g, vals in days.items():
+            area, ks = brute(base, vals)
+            assert got[g][0] == pytest.approx(area, abs=1e-9), (g, buckets)
+            assert got[g][1] == pytest.approx(ks, abs=1e-12), (g, buckets)
 
 
 def test_whole_sample_wasserstein_and_self(spark):
@@ -56,6 +57,10 @@ def test_whole_sample_wasserstein_and_self(spark):
     w = D.wasserstein_drift(bdf, cdf, ["x"]).first()
     assert w["score"] == pytest.approx(brute(b, c)[0] / np.std(b), rel=1e-9)
     assert D.wasserstein_drift(bdf, bdf, ["x"]).first()["score"] == pytest.approx(0.0, abs=1e-12)
+    for buckets in (1, 5, 16):
+        d = D.wasserstein_distance(D.long_values(bdf, ["x"]), D.long_values(cdf, ["x"]), buckets).first()
+        assert d["distance"] == pytest.approx(brute(b, c)[0], rel=1e-9)
+    assert D.ranges_for(10) == 1 and D.ranges_for(2_500_000) == 3 and D.ranges_for(10**12) == 256
     approx = D.wasserstein_drift_approx(bdf, cdf, ["x"]).first()["score"]
     assert abs(approx - w["score"]) <= 0.01 + 0.01 * w["score"]
 

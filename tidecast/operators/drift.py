@@ -71,14 +71,25 @@ def baseline_stats(base_long: DataFrame) -> DataFrame:
         F.stddev_pop("value").alias("std"))
 
 
-VALUE_BUCKETS = 32
+VALUES_PER_RANGE = 1_000_000
+MAX_RANGES = 256
 
 
-def value_bounds(base_long: DataFrame, buckets: int = VALUE_BUCKETS) -> DataFrame:
+def ranges_for(baseline_rows: int) -> int:
+    """Value ranges per column so that each range's running sums and lookups
+    cover about a million baseline values: one range for small baselines,
+    up to 256 tasks per column for very large ones."""
+    return int(max(1, min(MAX_RANGES, -(-int(baseline_rows) // VALUES_PER_RANGE))))
+
+
+def value_bounds(base_long: DataFrame, buckets: int = 1) -> DataFrame | None:
     """Per column, buckets − 1 approximate quantiles of the baseline values:
     range boundaries that split each column's work into ``buckets`` tasks.
     They come from Spark's mergeable quantile sketch, so computing them
-    needs bounded memory; only their order matters for exactness."""
+    needs bounded memory; only their order matters for exactness.  With a
+    single range there are no boundaries (None)."""
+    if buckets <= 1:
+        return None
     levels = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
     return base_long.groupBy(COL).agg(F.percentile_approx("value", levels, 1000).alias("bounds"))
 
@@ -89,6 +100,13 @@ def bucket_of(value: Column, bounds: Column) -> Column:
     return F.size(F.filter(bounds, lambda b: b < value))
 
 
+def with_bucket(df: DataFrame, bounds: DataFrame | None, value: str = "value") -> DataFrame:
+    """Attach each row's value range (0 when there is a single range)."""
+    if bounds is None:
+        return df.withColumn("bucket", F.lit(0))
+    return df.join(F.broadcast(bounds), COL).withColumn("bucket", bucket_of(F.col(value), F.col("bounds"))).drop("bounds")
+
+
 def _bucket_offsets(totals: DataFrame, buckets: int, sums: list[str]) -> DataFrame:
     """Per (column, bucket) for every bucket 0..buckets−1, the sums of the
     earlier buckets.  The table has columns × buckets rows."""
@@ -101,14 +119,13 @@ def _bucket_offsets(totals: DataFrame, buckets: int, sums: list[str]) -> DataFra
 
 
 def cumulative_counts(base_long: DataFrame, bounds: DataFrame | None = None,
-                      buckets: int = VALUE_BUCKETS) -> DataFrame:
+                      buckets: int = 1) -> DataFrame:
     """(column, bucket, value, cum_cnt, cum_sum): counts and sums of baseline
     values ≤ value over distinct values, with each column split into value
     ranges; running sums run inside a range and add the earlier ranges'
     totals, so no task holds a whole column."""
-    bounds = bounds if bounds is not None else value_bounds(base_long, buckets)
     vc = base_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    vc = vc.join(F.broadcast(bounds), COL).withColumn("bucket", bucket_of(F.col("value"), F.col("bounds")))
+    vc = with_bucket(vc, bounds)
     totals = vc.groupBy(COL, "bucket").agg(F.sum("cnt").alias("cnt"),
                                            F.sum(F.col("value") * F.col("cnt")).alias("vsum"))
     offsets = _bucket_offsets(totals, buckets, ["cnt", "vsum"]).select(COL, "bucket", "cnt_before", "vsum_before")
@@ -120,13 +137,12 @@ def cumulative_counts(base_long: DataFrame, bounds: DataFrame | None = None,
         (F.col("s") + F.col("vsum_before")).alias("cum_sum"))
 
 
-def _value_lookup(cum: DataFrame, points: DataFrame, bounds: DataFrame, offsets: DataFrame) -> DataFrame:
+def _value_lookup(cum: DataFrame, points: DataFrame, bounds: DataFrame | None, offsets: DataFrame) -> DataFrame:
     """For distinct current values x: baseline count and sum of values ≤ x
     (cle, sle) and count of values < x (clt).  Lookups run per value range;
     a value with no baseline value before it in its range takes the earlier
     ranges' totals."""
-    pts = points.join(F.broadcast(bounds), COL).select(
-        COL, "value", bucket_of(F.col("value"), F.col("bounds")).alias("bucket"))
+    pts = with_bucket(points.select(COL, "value"), bounds)
     base = cum.select(COL, "bucket", F.col("value").alias("key"), F.lit(0).alias("t"), "cum_cnt", "cum_sum")
     q_le = pts.select(COL, "bucket", F.col("value").alias("key"), F.lit(1).alias("t"),
                       F.lit(None).cast("long").alias("cum_cnt"), F.lit(None).cast("double").alias("cum_sum"))
@@ -167,7 +183,7 @@ def _rank_lookup(cum: DataFrame, ranks: DataFrame, offsets: DataFrame) -> DataFr
     return u.select(COL, F.col("key").alias("r"), "q", "ccq", "csq").distinct()
 
 
-def _offsets_from(cum: DataFrame) -> DataFrame:
+def _offsets_from(cum: DataFrame, buckets: int) -> DataFrame:
     """Per (column, bucket) over every bucket: counts and sums of the earlier
     buckets (cnt_before, vsum_before) and the bucket's own count (cnt)."""
     totals = cum.groupBy(COL, "bucket").agg(
@@ -175,7 +191,7 @@ def _offsets_from(cum: DataFrame) -> DataFrame:
         F.max("cum_sum").alias("_send"))
     # Ends of each bucket as cumulative values; earlier ends give the offsets.
     cols = cum.select(COL).distinct()
-    every = cols.select(COL, F.explode(F.sequence(F.lit(0), F.lit(VALUE_BUCKETS - 1))).alias("bucket"))
+    every = cols.select(COL, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
     full = every.join(totals, [COL, "bucket"], "left")
     w = Window.partitionBy(COL).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before_c = F.coalesce(F.max("_end").over(w), F.lit(0))
@@ -187,13 +203,13 @@ def _offsets_from(cum: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- numeric tests per group
 
-def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str) -> DataFrame:
+def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str, buckets: int = 1) -> DataFrame:
     """Per (group, column): n, m, exact Wasserstein distance and KS gap of the
     group's current values against the whole baseline."""
     stats = baseline_stats(base_long)
-    bounds = value_bounds(base_long)
-    cum = cumulative_counts(base_long, bounds)
-    offsets = _offsets_from(cum)
+    bounds = value_bounds(base_long, buckets)
+    cum = cumulative_counts(base_long, bounds, buckets)
+    offsets = _offsets_from(cum, buckets)
     wg = Window.partitionBy(group, COL).orderBy("value")
     cur = cur_long.select(
         group, COL, "value",
@@ -252,8 +268,7 @@ def ks_scores(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 # ---------------------------------------------------------------- whole-sample Wasserstein
 
-def wasserstein_distance(base_long: DataFrame, cur_long: DataFrame,
-                         buckets: int = VALUE_BUCKETS) -> DataFrame:
+def wasserstein_distance(base_long: DataFrame, cur_long: DataFrame, buckets: int = 1) -> DataFrame:
     """Per column: area between the two empirical CDFs.  Both samples are
     reduced to value counts and merged; the CDF gap is a running sum of
     weights, computed per value range with the earlier ranges' totals carried
@@ -264,9 +279,7 @@ def wasserstein_distance(base_long: DataFrame, cur_long: DataFrame,
     wc = cur_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cc"))
     j = wb.join(wc, [COL, "value"], "full").join(F.broadcast(nb), COL).join(F.broadcast(nc), COL)
     weight = F.coalesce(F.col("cb"), F.lit(0)) / F.col("nb") - F.coalesce(F.col("cc"), F.lit(0)) / F.col("nc")
-    bounds = value_bounds(base_long, buckets)
-    j = j.join(F.broadcast(bounds), COL).select(
-        COL, "value", weight.alias("w"), bucket_of(F.col("value"), F.col("bounds")).alias("bucket"))
+    j = with_bucket(j.select(COL, "value", weight.alias("w")), value_bounds(base_long, buckets))
     tot = j.groupBy(COL, "bucket").agg(F.sum("w").alias("w"), F.min("value").alias("vmin"))
     wbk = Window.partitionBy(COL).orderBy("bucket")
     off = tot.select(
@@ -285,7 +298,8 @@ def wasserstein_distance(base_long: DataFrame, cur_long: DataFrame,
 def wasserstein_drift(baseline: DataFrame, current: DataFrame, columns: list[str],
                       threshold: float = 0.1) -> DataFrame:
     base_long = long_values(baseline, columns)
-    d = wasserstein_distance(base_long, long_values(current, columns))
+    buckets = ranges_for(baseline.count())
+    d = wasserstein_distance(base_long, long_values(current, columns), buckets)
     std = baseline_stats(base_long).select(COL, "std")
     score = F.col("distance") / F.greatest(F.col("std"), F.lit(STD_FLOOR))
     return d.join(std, COL).select(COL, score.alias("score"), (score >= threshold).alias("drifted"))
@@ -382,13 +396,15 @@ def daily_drift(baseline: DataFrame, current: DataFrame, columns: list[str],
     column.  The choice table has one row per monitored column, so it is read
     at planning time and only the tests some column needs are planned."""
     chosen: dict[str, list[str]] = {}
+    rows = 0
     for r in choose_drift_test(baseline, columns).collect():
         chosen.setdefault(r["test"], []).append(r[COL])
+        rows = r["baseline_rows"]
     parts = []
     numeric = chosen.get("wasserstein", []) + chosen.get("ks", [])
     if numeric:
         num_b = long_values(baseline, numeric)
-        tests = numeric_tests(num_b, long_values(current, numeric, [date_col]), date_col)
+        tests = numeric_tests(num_b, long_values(current, numeric, [date_col]), date_col, ranges_for(rows))
         if chosen.get("wasserstein"):
             w = tests.where(F.col(COL).isin(*chosen["wasserstein"]))
             parts.append(wasserstein_scores(w, num_b).select(date_col, COL, "score", "drifted"))
