@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidecast.operators import clean as C
 from tidecast.operators import indicators as I
 from tidecast.operators import supervised as S
-from tidecast.plans.storage import job_folder, persist_by_ticker, write_by_ticker
+from tidecast.plans.storage import files_fingerprint, job_folder, shared_by_ticker, write_by_ticker
 from tidecast.sources.quotes import normalize_quote_dates
-from tidecast.sources.tables import read_table
+from tidecast.sources.tables import read_table, table_path
 
 
 def quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -33,9 +33,14 @@ def daily_returns_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_panel_job(spark: SparkSession, root: str, winsorize: bool = False) -> DataFrame:
-    """The clean panel, persisted clustered by ticker in the shared checkpoint
-    folder so the feature jobs read it without recomputing or reshuffling."""
-    return persist_by_ticker(C.clean_panel(quotes(spark, root), winsorize=winsorize), spark)
+    """The clean panel, persisted bucketed by ticker in the shared checkpoint
+    folder so the feature jobs read it without recomputing or reshuffling.
+
+    It is written once per landed quotes version (a fingerprint of the quote
+    files) and shared by every later job over the same data."""
+    version = files_fingerprint(spark, table_path(root, "quotes"))
+    folder = job_folder(spark, root, f"clean_panel/{version}{'-winsorized' if winsorize else ''}")
+    return shared_by_ticker(spark, folder, lambda: C.clean_panel(quotes(spark, root), winsorize=winsorize))
 
 
 def clean_stats_job(spark: SparkSession, root: str) -> DataFrame:

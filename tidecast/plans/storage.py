@@ -11,7 +11,6 @@ import functools
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,27 +66,6 @@ def job_folder(spark: SparkSession, data_root: str, job: str) -> str:
     return os.path.join(os.path.dirname(root.rstrip("/")), "tidecast-jobs", tag, job)
 
 
-def persist_by_ticker(df: DataFrame, spark: SparkSession, buckets: int | None = None) -> DataFrame:
-    """Write a panel as a table bucketed by ticker and sorted by (ticker, date)
-    in the shared checkpoint folder, and read it back.
-
-    The bucketed scan reports its ticker partitioning, so per-ticker windows
-    and grouped pandas passes over it plan no exchange, and a lost executor
-    re-reads the written files instead of recomputing cleaning.  Each call
-    writes a fresh folder, so plans still reading an earlier copy are never
-    disturbed."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    token = uuid.uuid4().hex
-    path = os.path.join(os.path.dirname(root.rstrip("/")), "tidecast-tables", token)
-    name = f"tidecast_panel_{token}"
-    (df.write.mode("errorifexists").bucketBy(n, "ticker").sortBy("ticker", "date")
-       .option("path", path).saveAsTable(name))
-    return spark.table(name)
-
-
 def write_by_ticker(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write a panel table clustered by ticker: rows hash-partitioned on ticker,
     sorted by (ticker, date) within each file, so a ticker's rows sit in one
@@ -97,3 +75,45 @@ def write_by_ticker(df: DataFrame, path: str, partitions: int | None = None) ->
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (df.repartition(n, "ticker").sortWithinPartitions("ticker", "date")
        .write.mode("overwrite").parquet(path))
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of the files under
+    a path: it changes whenever data lands or is rewritten there."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    h = hashlib.sha1()
+    files = fs.listFiles(p, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        h.update(e.encode())
+    return h.hexdigest()[:16]
+
+
+def shared_by_ticker(spark: SparkSession, folder: str, build, buckets: int | None = None) -> DataFrame:
+    """A panel table bucketed by ticker at ``folder``, written once and shared.
+
+    The first job that needs it writes it; later jobs (in this or another
+    session) register the written files as a bucketed table and read them,
+    so the bucketing survives and no exchange is planned for per-ticker work.
+    ``build`` returns the DataFrame to write."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "tidecast_shared_" + hashlib.sha1(folder.encode()).hexdigest()[:16] + f"_{n}"
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(done):
+        df = spark.read.parquet(folder)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                  f"CLUSTERED BY (ticker) SORTED BY (ticker, date) INTO {n} BUCKETS LOCATION '{folder}'")
+        return spark.table(name)
+    (build().write.mode("overwrite").bucketBy(n, "ticker").sortBy("ticker", "date")
+     .option("path", folder).saveAsTable(name))
+    return spark.table(name)
