@@ -132,32 +132,36 @@ def cumulative_counts(base_long: DataFrame, bounds: DataFrame | None = None,
     w = Window.partitionBy(COL, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     local = vc.select(COL, "bucket", "value", F.sum("cnt").over(w).alias("c"),
                       F.sum(F.col("value") * F.col("cnt")).over(w).alias("s"))
+    local = local.withColumn("cnt", F.col("c") - F.lag("c", 1, 0).over(
+        Window.partitionBy(COL, "bucket").orderBy("value")))
     return local.join(F.broadcast(offsets), [COL, "bucket"]).select(
-        COL, "bucket", "value", (F.col("c") + F.col("cnt_before")).alias("cum_cnt"),
+        COL, "bucket", "value", "cnt", (F.col("c") + F.col("cnt_before")).alias("cum_cnt"),
         (F.col("s") + F.col("vsum_before")).alias("cum_sum"))
 
 
 def _value_lookup(cum: DataFrame, points: DataFrame, bounds: DataFrame | None, offsets: DataFrame) -> DataFrame:
     """For distinct current values x: baseline count and sum of values ≤ x
-    (cle, sle) and count of values < x (clt).  Lookups run per value range;
-    a value with no baseline value before it in its range takes the earlier
-    ranges' totals."""
+    (cle, sle) and count of values < x (clt), in one as-of pass per value
+    range.  Each baseline row carries its count before itself, so a query
+    equal to a baseline value reads clt from that row.  A value with no
+    baseline value before it in its range takes the earlier ranges' totals."""
     pts = with_bucket(points.select(COL, "value"), bounds)
-    base = cum.select(COL, "bucket", F.col("value").alias("key"), F.lit(0).alias("t"), "cum_cnt", "cum_sum")
-    q_le = pts.select(COL, "bucket", F.col("value").alias("key"), F.lit(1).alias("t"),
-                      F.lit(None).cast("long").alias("cum_cnt"), F.lit(None).cast("double").alias("cum_sum"))
-    q_lt = q_le.withColumn("t", F.lit(-1))
+    base = cum.select(COL, "bucket", F.col("value").alias("key"), F.lit(0).alias("t"),
+                      F.struct(F.col("value").alias("v"), F.col("cum_cnt").alias("c"),
+                               F.col("cum_sum").alias("s"), (F.col("cum_cnt") - F.col("cnt")).alias("cb")
+                               ).alias("row"))
+    qs = pts.select(COL, "bucket", F.col("value").alias("key"), F.lit(1).alias("t"),
+                    F.lit(None).cast(base.schema["row"].dataType).alias("row"))
     w = Window.partitionBy(COL, "bucket").orderBy("key", "t").rowsBetween(Window.unboundedPreceding, 0)
-    u = base.unionByName(q_le).unionByName(q_lt).select(
-        COL, "bucket", "key", "t", F.last("cum_cnt", True).over(w).alias("c"),
-        F.last("cum_sum", True).over(w).alias("s"),
-    ).where(F.col("t") != 0)
-    u = u.join(F.broadcast(offsets), [COL, "bucket"]).select(
-        COL, "key", "t", F.coalesce("c", "cnt_before").alias("c"), F.coalesce("s", "vsum_before").alias("s"))
-    return u.groupBy(COL, F.col("key").alias("value")).agg(
-        F.max(F.when(F.col("t") == 1, F.col("c"))).alias("cle"),
-        F.max(F.when(F.col("t") == 1, F.col("s"))).alias("sle"),
-        F.max(F.when(F.col("t") == -1, F.col("c"))).alias("clt"),
+    u = base.unionByName(qs).select(COL, "bucket", "key", "t", F.last("row", True).over(w).alias("L"))
+    u = u.where(F.col("t") == 1).join(F.broadcast(offsets), [COL, "bucket"])
+    found = F.col("L").isNotNull()
+    return u.select(
+        COL, F.col("key").alias("value"),
+        F.when(found, F.col("L.c")).otherwise(F.col("cnt_before")).alias("cle"),
+        F.when(found, F.col("L.s")).otherwise(F.col("vsum_before")).alias("sle"),
+        F.when(found & (F.col("L.v") == F.col("key")), F.col("L.cb"))
+        .when(found, F.col("L.c")).otherwise(F.col("cnt_before")).alias("clt"),
     )
 
 
@@ -208,7 +212,9 @@ def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str, buckets
     group's current values against the whole baseline."""
     stats = baseline_stats(base_long)
     bounds = value_bounds(base_long, buckets)
-    cum = cumulative_counts(base_long, bounds, buckets)
+    # The cumulative baseline feeds the offsets and both lookups: write it
+    # once to the checkpoint folder instead of recomputing it three times.
+    cum = cumulative_counts(base_long, bounds, buckets).checkpoint(eager=True)
     offsets = _offsets_from(cum, buckets)
     wg = Window.partitionBy(group, COL).orderBy("value")
     cur = cur_long.select(
