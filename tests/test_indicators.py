@@ -119,3 +119,20 @@ def test_past_features_ignore_future_rows(spark):
     assert len(merged) == len(cut)
     for c in ["sma_50", "ema_26", "macd_signal", "rsi_14"]:
         assert np.allclose(merged[c], merged[c + "_f"])
+
+
+def test_tickers_are_independent(spark):
+    rows = _random_panel(tickers=("A", "B", "C"), n=90)
+    clean = clean_of(spark, rows)
+    together = I.build_features(clean).where(F.col("ticker") == "B").orderBy("date").collect()
+    alone = I.build_features(clean_of(spark, [r for r in rows if r[0] == "B"])).orderBy("date").collect()
+    assert together == alone
+
+
+def test_rsi_bounded_on_landed_quotes(spark, data_root):
+    import os
+
+    from tidecast.plans import panel_jobs as PJ
+
+    r = PJ.rsi_job(spark, os.path.join(data_root, "sf0.001")).agg(F.min("rsi_14"), F.max("rsi_14")).first()
+    assert 0.0 <= r[0] <= r[1] <= 100.0
