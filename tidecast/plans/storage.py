@@ -11,6 +11,7 @@ import functools
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,14 +107,28 @@ def shared_by_ticker(spark: SparkSession, folder: str, build, buckets: int | Non
     if spark.catalog.tableExists(name):
         return spark.table(name)
     jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    path = jvm.org.apache.hadoop.fs.Path
+    done = path(f"{folder}/_SUCCESS")
     fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(done):
-        df = spark.read.parquet(folder)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                  f"CLUSTERED BY (ticker) SORTED BY (ticker, date) INTO {n} BUCKETS LOCATION '{folder}'")
-        return spark.table(name)
-    (build().write.mode("overwrite").bucketBy(n, "ticker").sortBy("ticker", "date")
-     .option("path", folder).saveAsTable(name))
+    if not fs.exists(done):
+        # Write into a private sibling folder, then move it into place with one
+        # rename: concurrent writers never mix files, and a writer that loses
+        # the race simply uses the winner's table.
+        staging = f"{folder}.staging-{uuid.uuid4().hex}"
+        staging_name = name + "_" + uuid.uuid4().hex[:8]
+        (build().write.mode("errorifexists").bucketBy(n, "ticker").sortBy("ticker", "date")
+         .option("path", staging).saveAsTable(staging_name))
+        spark.sql(f"DROP TABLE {staging_name}")
+        fs.mkdirs(path(folder).getParent())
+        # rename() would move the folder inside an existing destination, so
+        # publish only when the destination is still absent.
+        published = not fs.exists(path(folder)) and fs.rename(path(staging), path(folder))
+        if not published:
+            fs.delete(path(staging), True)
+            if not fs.exists(done):
+                raise RuntimeError(f"could not publish {folder}")
+    df = spark.read.parquet(folder)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"CLUSTERED BY (ticker) SORTED BY (ticker, date) INTO {n} BUCKETS LOCATION '{folder}'")
     return spark.table(name)
