@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tidecast.functions.dates import add_business_days, http_date, parse_instant, parse_trade_date, utc_day
 

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidecast.operators import registry as R
 from tidecast.sources.tables import ALIAS_EVENTS_SCHEMA, RUNS_SCHEMA

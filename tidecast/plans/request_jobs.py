@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidecast.ml.linear_chain import fixed_chain
 from tidecast.operators import registry as R
