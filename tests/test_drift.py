@@ -134,3 +134,23 @@ def test_daily_drift_routes_columns_to_their_tests(spark):
     counts = {r["date"]: r["num_drifted_columns"] for r in D.drifted_columns(
         D.daily_drift(base, cur, ["x", "c"]), cur, 2).collect()}
     assert counts == {d: sum(daily[(d, c)]["drifted"] for c in ("x", "c")) for d in (d1, d2)}
+
+
+def test_frozen_reduction_gives_the_same_daily_drift(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    rng = np.random.default_rng(8)
+    base = spark.createDataFrame([(float(x), float(y)) for x, y in zip(rng.normal(0, 1, 1500), rng.gamma(2, 1, 1500))],
+                                 "x double, y double")
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    cur = spark.createDataFrame([(d, float(x), float(y)) for d in (d1, d2)
+                                 for x, y in zip(rng.normal(0.2, 1, 40), rng.gamma(2, 1.2, 40))],
+                                "date date, x double, y double")
+    direct = sorted(map(tuple, D.daily_drift(base, cur, ["x", "y"]).collect()))
+    path = os.path.join(tempfile.mkdtemp(prefix="reduction-"), "r")
+    D.BaselineReduction.of(base, ["x", "y"]).save(path)
+    frozen = sorted(map(tuple, D.daily_drift(base, cur, ["x", "y"], reduced=D.BaselineReduction.load(spark, path)).collect()))
+    assert [(a[0], a[1], a[3]) for a in direct] == [(b[0], b[1], b[3]) for b in frozen]
+    assert [a[2] for a in direct] == pytest.approx([b[2] for b in frozen], rel=1e-12)

@@ -18,6 +18,8 @@ Work is therefore linear in baseline size plus current size.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,14 +209,19 @@ def _offsets_from(cum: DataFrame, buckets: int) -> DataFrame:
 
 # ---------------------------------------------------------------- numeric tests per group
 
-def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str, buckets: int = 1) -> DataFrame:
+def numeric_tests(base_long: DataFrame | None, cur_long: DataFrame, group: str, buckets: int = 1,
+                  reduced: "BaselineReduction | None" = None) -> DataFrame:
     """Per (group, column): n, m, exact Wasserstein distance and KS gap of the
-    group's current values against the whole baseline."""
-    stats = baseline_stats(base_long)
-    bounds = value_bounds(base_long, buckets)
-    # The cumulative baseline feeds the offsets and both lookups: write it
-    # once to the checkpoint folder instead of recomputing it three times.
-    cum = cumulative_counts(base_long, bounds, buckets).checkpoint(eager=True)
+    group's current values against the whole baseline.  A frozen
+    ``reduced`` baseline replaces ``base_long`` and skips its aggregation."""
+    if reduced is not None:
+        stats, bounds, cum, buckets = reduced.stats, reduced.bounds, reduced.cum, reduced.buckets
+    else:
+        stats = baseline_stats(base_long)
+        bounds = value_bounds(base_long, buckets)
+        # The cumulative baseline feeds the offsets and both lookups: write it
+        # once to the checkpoint folder instead of recomputing it three times.
+        cum = cumulative_counts(base_long, bounds, buckets).checkpoint(eager=True)
     offsets = _offsets_from(cum, buckets)
     wg = Window.partitionBy(group, COL).orderBy("value")
     cur = cur_long.select(
@@ -259,8 +266,9 @@ def numeric_tests(base_long: DataFrame, cur_long: DataFrame, group: str, buckets
     )
 
 
-def wasserstein_scores(tests: DataFrame, base_long: DataFrame, threshold: float = 0.1) -> DataFrame:
-    std = baseline_stats(base_long).select(COL, "std")
+def wasserstein_scores(tests: DataFrame, base_long: DataFrame | None, threshold: float = 0.1,
+                       stats: DataFrame | None = None) -> DataFrame:
+    std = (stats if stats is not None else baseline_stats(base_long)).select(COL, "std")
     score = F.col("distance") / F.greatest(F.col("std"), F.lit(STD_FLOOR))
     return tests.join(std, COL).withColumn("score", score).withColumn("drifted", F.col("score") >= threshold)
 
@@ -394,26 +402,76 @@ def category_test(base_long: DataFrame, cur_long: DataFrame, group: str | None =
                       (pval < alpha).alias("drifted"))
 
 
+# ---------------------------------------------------------------- frozen baseline aggregates
+
+@dataclass
+class BaselineReduction:
+    """The baseline aggregates every daily comparison needs, computed once
+    when the baseline is frozen: the test chosen per column, and for numeric
+    columns the per-column stats, value-range bounds and cumulative counts."""
+    choice: DataFrame
+    stats: DataFrame
+    cum: DataFrame
+    bounds: DataFrame | None
+    buckets: int
+
+    @staticmethod
+    def of(baseline: DataFrame, columns: list[str]) -> "BaselineReduction":
+        choice = choose_drift_test(baseline, columns).checkpoint(eager=True)
+        rows = choice.agg(F.max("baseline_rows")).head()[0] or 0
+        numeric = [r[COL] for r in choice.where(F.col("test").isin("wasserstein", "ks")).collect()]
+        base_long = long_values(baseline, numeric or columns[:1])
+        buckets = ranges_for(rows)
+        bounds = value_bounds(base_long, buckets)
+        return BaselineReduction(choice, baseline_stats(base_long),
+                                 cumulative_counts(base_long, bounds, buckets), bounds, buckets)
+
+    def save(self, path: str) -> None:
+        self.choice.write.mode("overwrite").parquet(f"{path}/choice")
+        self.stats.write.mode("overwrite").parquet(f"{path}/stats")
+        self.cum.write.mode("overwrite").parquet(f"{path}/cumulative")
+        if self.bounds is not None:
+            self.bounds.write.mode("overwrite").parquet(f"{path}/bounds")
+        spark = self.choice.sparkSession
+        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/ranges")
+
+    @staticmethod
+    def load(spark, path: str) -> "BaselineReduction":
+        buckets = spark.read.parquet(f"{path}/ranges").head()[0]
+        bounds = spark.read.parquet(f"{path}/bounds") if buckets > 1 else None
+        return BaselineReduction(spark.read.parquet(f"{path}/choice"), spark.read.parquet(f"{path}/stats"),
+                                 spark.read.parquet(f"{path}/cumulative"), bounds, buckets)
+
+
 # ---------------------------------------------------------------- daily monitoring
 
 def daily_drift(baseline: DataFrame, current: DataFrame, columns: list[str],
-                date_col: str = "date") -> DataFrame:
+                date_col: str = "date", reduced: "BaselineReduction | None" = None) -> DataFrame:
     """Per (date, column): score and drifted flag by the test chosen for the
     column.  The choice table has one row per monitored column, so it is read
-    at planning time and only the tests some column needs are planned."""
+    at planning time and only the tests some column needs are planned.  With
+    a frozen ``reduced`` baseline, the choice and the numeric baseline
+    aggregates are read instead of recomputed."""
     chosen: dict[str, list[str]] = {}
     rows = 0
-    for r in choose_drift_test(baseline, columns).collect():
+    choice = reduced.choice if reduced is not None else choose_drift_test(baseline, columns)
+    for r in choice.where(F.col(COL).isin(*columns)).collect():
         chosen.setdefault(r["test"], []).append(r[COL])
         rows = r["baseline_rows"]
     parts = []
     numeric = chosen.get("wasserstein", []) + chosen.get("ks", [])
     if numeric:
-        num_b = long_values(baseline, numeric)
-        tests = numeric_tests(num_b, long_values(current, numeric, [date_col]), date_col, ranges_for(rows))
+        cur_num = long_values(current, numeric, [date_col])
+        if reduced is not None:
+            num_b, stats = None, reduced.stats
+            tests = numeric_tests(None, cur_num, date_col, reduced=reduced)
+        else:
+            num_b = long_values(baseline, numeric)
+            stats = None
+            tests = numeric_tests(num_b, cur_num, date_col, ranges_for(rows))
         if chosen.get("wasserstein"):
             w = tests.where(F.col(COL).isin(*chosen["wasserstein"]))
-            parts.append(wasserstein_scores(w, num_b).select(date_col, COL, "score", "drifted"))
+            parts.append(wasserstein_scores(w, num_b, stats=stats).select(date_col, COL, "score", "drifted"))
         if chosen.get("ks"):
             k = tests.where(F.col(COL).isin(*chosen["ks"]))
             parts.append(ks_scores(k).select(date_col, COL, "score", "drifted"))
@@ -462,11 +520,11 @@ def latest_dates(df: DataFrame, n: int, date_col: str = "date") -> DataFrame:
 
 
 def drift_report(baseline: DataFrame, current: DataFrame, columns: list[str], backfill: int = 20,
-                 date_col: str = "date") -> DataFrame:
+                 date_col: str = "date", reduced: "BaselineReduction | None" = None) -> DataFrame:
     """Per latest current date: row count, prediction drift score, drifted
     columns and share of missing predictions."""
     recent = latest_dates(current, backfill, date_col)
-    daily = daily_drift(baseline, recent, columns, date_col)
+    daily = daily_drift(baseline, recent, columns, date_col, reduced)
     rows = recent.groupBy(date_col).agg(F.count(F.lit(1)).cast("int").alias("num_tickers"))
     pred = prediction_drift(daily, date_col).select(date_col, F.col("score").alias("prediction_drift"))
     cols = drifted_columns(daily, recent, len(columns), date_col).select(date_col, "num_drifted_columns")

@@ -123,7 +123,10 @@ def establish_drift_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     }
     spark.createDataFrame([(json.dumps(meta),)], "model string").coalesce(1).write.mode("overwrite").text(
         f"{folder}/model")
-    return spark.read.parquet(f"{folder}/baseline")
+    frozen = spark.read.parquet(f"{folder}/baseline")
+    # Aggregate the frozen baseline once for every later daily comparison.
+    D.BaselineReduction.of(frozen, MONITORED).save(f"{folder}/reduction")
+    return frozen
 
 
 def frozen_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -138,10 +141,11 @@ def frozen_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_drift_report_job(spark: SparkSession, root: str, backfill: int = 20) -> DataFrame:
     """Replace the metrics table with one row per latest current date,
-    compared against the frozen baseline."""
+    compared against the frozen baseline and its frozen aggregates."""
     base = frozen_baseline(spark, root)
+    reduced = D.BaselineReduction.load(spark, f"{job_folder(spark, root, 'drift_baseline')}/reduction")
     _, cur = scored_split(spark, root)
-    report = D.drift_report(base, cur, MONITORED, backfill)
+    report = D.drift_report(base, cur, MONITORED, backfill, reduced=reduced)
     path = f"{job_folder(spark, root, 'drift_metrics')}/daily_metrics"
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
