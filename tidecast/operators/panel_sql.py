@@ -174,3 +174,77 @@ SELECT l.ticker, lines, distinct_lines, bad_date_lines, dated - coalesce(trading
        coalesce(nonpositive_closes, 0) AS nonpositive_closes, first_date, last_date, max_gap_days,
        coalesce(clean_rows, 0) AS clean_rows, coalesce(spike_days, 0) AS spike_days
 FROM l LEFT JOIN d USING (ticker) LEFT JOIN r USING (ticker)"""
+
+# Window indicators over the clean panel; the recursive averages are never
+# null, so which feature rows survive depends on these columns only.
+_WINDOWED = _SPLIT + f""",
+wf AS (
+  SELECT ticker, date, close, returns,
+         lag(returns, 1) OVER (PARTITION BY ticker ORDER BY date) AS returns_lag1,
+         lag(returns, 2) OVER (PARTITION BY ticker ORDER BY date) AS returns_lag2,
+         lag(returns, 3) OVER (PARTITION BY ticker ORDER BY date) AS returns_lag3,
+         {_full(10, 'avg(close)')} AS sma_10, {_full(50, 'avg(close)')} AS sma_50,
+         {_full(20, 'avg(close)')} AS bb_middle, {_full(20, 'stddev_samp(close)')} AS bb_std,
+         close / nullif(lag(close, 10) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS roc_10,
+         close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS d
+  FROM clean),
+gl AS (
+  SELECT *,
+         CASE WHEN count(d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14
+              THEN avg(greatest(d, 0)) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS gain,
+         CASE WHEN count(d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14
+              THEN avg(greatest(-d, 0)) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS loss
+  FROM wf),
+ind AS (
+  SELECT *, CASE WHEN loss > 0 THEN 100 - 100 / (1 + gain / loss) WHEN loss = 0 AND gain > 0 THEN 100 END AS rsi_14,
+         ((bb_middle + 2 * bb_std) - (bb_middle - 2 * bb_std)) / bb_middle AS bb_width
+  FROM gl),
+feat AS (
+  SELECT * FROM ind
+  WHERE returns_lag1 IS NOT NULL AND returns_lag2 IS NOT NULL AND returns_lag3 IS NOT NULL
+    AND sma_10 IS NOT NULL AND sma_50 IS NOT NULL AND bb_std IS NOT NULL AND bb_width IS NOT NULL
+    AND rsi_14 IS NOT NULL AND roc_10 IS NOT NULL),
+chain AS (
+  SELECT *, 0.0001 + 0.1 * returns_lag1 - 0.05 * returns_lag2 + 0.02 * returns_lag3 + 0.01 * roc_10 AS p1
+  FROM feat),
+chain2 AS (SELECT *, 0.0001 + 0.3 * p1 + 0.05 * returns_lag1 AS p2 FROM chain),
+chain3 AS (SELECT *, 0.0001 + 0.3 * p2 + 0.05 * returns_lag1 AS p3 FROM chain2),
+chain4 AS (SELECT *, 0.0001 + 0.3 * p3 + 0.05 * returns_lag1 AS p4 FROM chain3),
+pred AS (SELECT *, 0.0001 + 0.3 * p4 + 0.05 * returns_lag1 AS p5 FROM chain4),
+sup AS (
+  SELECT * FROM (
+    SELECT *,
+           lead(returns, 1) OVER (PARTITION BY ticker ORDER BY date) AS y1,
+           lead(returns, 2) OVER (PARTITION BY ticker ORDER BY date) AS y2,
+           lead(returns, 3) OVER (PARTITION BY ticker ORDER BY date) AS y3,
+           lead(returns, 4) OVER (PARTITION BY ticker ORDER BY date) AS y4,
+           lead(returns, 5) OVER (PARTITION BY ticker ORDER BY date) AS y5
+    FROM pred)
+  WHERE y1 IS NOT NULL AND y2 IS NOT NULL AND y3 IS NOT NULL AND y4 IS NOT NULL AND y5 IS NOT NULL),
+scored AS (
+  SELECT *, CASE WHEN date <= (SELECT cutoff FROM cut) THEN 'train' ELSE 'test' END AS split FROM sup)"""
+
+PREDICT_CHAIN_SQL = "WITH" + _WINDOWED + """
+SELECT ticker, date, p1 AS pred_step_1, p2 AS pred_step_2, p3 AS pred_step_3, p4 AS pred_step_4,
+       p5 AS pred_step_5
+FROM pred"""
+
+_STEP_RMSE = ", ".join(f"sqrt(avg((y{k} - p{k}) * (y{k} - p{k}))) AS rmse_step_{k}" for k in range(1, 6))
+_MEAN_RMSE = "(" + " + ".join(f"sqrt(avg((y{k} - p{k}) * (y{k} - p{k})))" for k in range(1, 6)) + ") / 5"
+
+MULTISTEP_RMSE_SQL = "WITH" + _WINDOWED + f"""
+SELECT split, {_MEAN_RMSE} AS rmse, {_STEP_RMSE} FROM scored GROUP BY split"""
+
+EVALUATE_PANEL_SQL = "WITH" + _WINDOWED + f"""
+SELECT split, 'overall' AS scope, {_MEAN_RMSE} AS rmse FROM scored GROUP BY split
+UNION ALL
+SELECT split, ticker AS scope, {_MEAN_RMSE} AS rmse FROM scored GROUP BY split, ticker"""
+
+LATEST_INDICATOR_SNAPSHOT_SQL = "WITH" + _WINDOWED + """
+SELECT ticker, date, close, returns, sma_10, sma_50, bb_width, rsi_14 FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS k FROM ind) WHERE k = 1"""
+
+UPSERT_QUOTE_SNAPSHOT_SQL = "WITH" + _DATED + """
+SELECT ticker, trade_date, close, source, fetched_at, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, seq DESC) AS k
+  FROM dated WHERE trade_date IS NOT NULL) WHERE k = 1"""
