@@ -248,3 +248,28 @@ UPSERT_QUOTE_SNAPSHOT_SQL = "WITH" + _DATED + """
 SELECT ticker, trade_date, close, source, fetched_at, seq FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, seq DESC) AS k
   FROM dated WHERE trade_date IS NOT NULL) WHERE k = 1"""
+
+_ORIGIN = _WINDOWED + """,
+last_obs AS (SELECT ticker, max(date) AS last_date, arg_max(close, date) AS last_close FROM clean GROUP BY 1),
+origin AS (
+  SELECT p.*, l.last_date, l.last_close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS k FROM pred) p
+  JOIN last_obs l USING (ticker) WHERE k = 1),
+steps AS (
+  SELECT ticker, last_date, s.step,
+         [p1, p2, p3, p4, p5][s.step] AS returns,
+         last_close * list_reduce(list_transform([p1, p2, p3, p4, p5][1:s.step], lambda r: 1 + r), lambda a, b: a * b) AS close,
+         isodow(last_date) - 1 AS wd
+  FROM origin, (SELECT unnest(range(1, 6)) AS step) s)"""
+
+FORECAST_ORIGIN_SQL = "WITH" + _ORIGIN + """
+SELECT ticker, date AS origin_date, last_date, last_close FROM origin"""
+
+COMPOUND_PRICES_SQL = "WITH" + _ORIGIN + """
+SELECT ticker, CAST(step AS INTEGER) AS step, returns, close FROM steps"""
+
+FORECAST_ALL_TICKERS_SQL = "WITH" + _ORIGIN + """
+SELECT ticker, CAST(step AS INTEGER) AS step,
+       CAST(last_date + (least(wd, 4) - wd + step + 2 * ((least(wd, 4) + step) // 5)) * INTERVAL 1 DAY AS DATE) AS date,
+       returns, close
+FROM steps"""
