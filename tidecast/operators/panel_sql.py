@@ -273,3 +273,34 @@ SELECT ticker, CAST(step AS INTEGER) AS step,
        CAST(last_date + (least(wd, 4) - wd + step + 2 * ((least(wd, 4) + step) // 5)) * INTERVAL 1 DAY AS DATE) AS date,
        returns, close
 FROM steps"""
+
+FORMAT_FORECAST_SQL = "WITH" + _ORIGIN + """,
+fc AS (
+  SELECT ticker, CAST(step AS INTEGER) AS step,
+         CAST(last_date + (least(wd, 4) - wd + step + 2 * ((least(wd, 4) + step) // 5)) * INTERVAL 1 DAY AS DATE) AS date,
+         returns, close
+  FROM steps)
+SELECT ticker, step, strftime(date, '%a, %d %b %Y') || ' 00:00:00 GMT' AS date_text,
+       printf('%.2f', round_even(returns * 100, 2) + 0.0) || '%' AS returns_pct, round_even(close, 2) AS close_2
+FROM fc"""
+
+WINSORIZE_RETURNS_SQL = "WITH" + _SPLIT + """,
+b AS (SELECT quantile_cont(returns, 0.01) AS lo, quantile_cont(returns, 0.99) AS hi
+      FROM clean WHERE date <= (SELECT cutoff FROM cut))
+SELECT ticker, date, close,
+       CASE WHEN returns < (SELECT lo FROM b) THEN (SELECT lo FROM b)
+            WHEN returns > (SELECT hi FROM b) THEN (SELECT hi FROM b) ELSE returns END AS returns
+FROM clean"""
+
+RECENT_DATES_SQL = "WITH" + _WINDOWED + """
+SELECT ticker, date, y1 AS target, p1 AS prediction FROM sup
+WHERE date IN (SELECT DISTINCT date FROM sup ORDER BY date DESC LIMIT 20)"""
+
+MISSING_SHARE_SQL = "WITH" + _WINDOWED + """
+SELECT date, avg(CASE WHEN p1 IS NULL OR isnan(p1) THEN 1.0 ELSE 0.0 END) AS share_missing
+FROM scored WHERE split = 'test' GROUP BY date"""
+
+MERGE_FEEDS_SQL = """
+SELECT seq, ticker, date, open, high, low, close, volume, dividends, stock_splits, brand_name,
+       industry_tag, country, source, fetched_at
+FROM quotes"""
