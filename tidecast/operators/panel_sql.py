@@ -304,3 +304,30 @@ MERGE_FEEDS_SQL = """
 SELECT seq, ticker, date, open, high, low, close, volume, dividends, stock_splits, brand_name,
        industry_tag, country, source, fetched_at
 FROM quotes"""
+
+PACK_SERIES_SQL = "WITH" + _DATED + """,
+last_line AS (
+  SELECT ticker, date, close FROM (
+    SELECT ticker, trade_date AS date, close,
+           row_number() OVER (PARTITION BY ticker, trade_date ORDER BY seq DESC) AS k
+    FROM dated WHERE trade_date IS NOT NULL)
+  WHERE k = 1 AND close IS NOT NULL)
+SELECT ticker, list(strftime(date, '%Y-%m-%d') ORDER BY date) AS dates, list(close ORDER BY date) AS closes
+FROM last_line GROUP BY ticker"""
+
+FORECAST_TIMELINE_SQL = "WITH" + _ORIGIN + """,
+fc AS (
+  SELECT ticker,
+         CAST(last_date + (least(wd, 4) - wd + step + 2 * ((least(wd, 4) + step) // 5)) * INTERVAL 1 DAY AS DATE) AS date,
+         close
+  FROM steps),
+past AS (
+  SELECT ticker, date, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS k FROM deduped)
+  WHERE k <= 5 AND ticker IN (SELECT ticker FROM fc))
+SELECT ticker, 'past' AS kind, date, close FROM past
+UNION ALL
+SELECT ticker, 'forecast' AS kind, date, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS k FROM past) WHERE k = 1
+UNION ALL
+SELECT ticker, 'forecast' AS kind, date, close FROM fc"""
