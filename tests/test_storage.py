@@ -25,7 +25,7 @@ def test_shared_table_is_reused_and_stays_bucketed(spark):
 
     first = shared_by_ticker(spark, folder, build)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "tidecast_shared_" + hashlib.sha1(folder.encode()).hexdigest()[:16] + f"_{n}"
+    name = "tidecast_shared_" + hashlib.sha1(f"{folder}/buckets={n}".encode()).hexdigest()[:16]
     spark.sql(f"DROP TABLE {name}")  # as a new session would see it: files only
     again = shared_by_ticker(spark, folder, build)
     assert calls == [1]
@@ -40,3 +40,18 @@ def test_fingerprint_changes_when_files_change(spark):
     a = files_fingerprint(spark, os.path.join(folder, "t"))
     spark.range(4).write.mode("overwrite").parquet(os.path.join(folder, "t"))
     assert files_fingerprint(spark, os.path.join(folder, "t")) != a
+
+
+def test_bucket_count_has_its_own_copy(spark):
+    import datetime as dt
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="shared-n-"), "panel")
+    rows = [(t, dt.date(2024, 1, 1), 1.0) for t in "ABCDEFG"]
+
+    def build():
+        return spark.createDataFrame(rows, "ticker string, date date, close double")
+
+    a = shared_by_ticker(spark, folder, build, buckets=3)
+    b = shared_by_ticker(spark, folder, build, buckets=5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert os.path.isdir(folder + "/buckets=3") and os.path.isdir(folder + "/buckets=5")

@@ -103,7 +103,10 @@ def shared_by_ticker(spark: SparkSession, folder: str, build, buckets: int | Non
     so the bucketing survives and no exchange is planned for per-ticker work.
     ``build`` returns the DataFrame to write."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "tidecast_shared_" + hashlib.sha1(folder.encode()).hexdigest()[:16] + f"_{n}"
+    # Files written with one bucket count must never be read as another: the
+    # count is part of the folder, so each count has its own copy.
+    folder = f"{folder.rstrip('/')}/buckets={n}"
+    name = "tidecast_shared_" + hashlib.sha1(folder.encode()).hexdigest()[:16]
     if spark.catalog.tableExists(name):
         return spark.table(name)
     jvm = spark.sparkContext._jvm
