@@ -14,21 +14,28 @@ from tidecast.llm.scratch import Scratch
 CHUNK_EDGES = 1 << 19
 
 
+def star_edges(edges: np.ndarray) -> np.ndarray:
+    """Edges from each end to the smallest id it is connected with; ``edges``
+    and the result are two rows of ids."""
+    ids, ends = np.unique(edges, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    low = np.arange(len(ids))
+    while True:
+        before = low.copy()
+        np.minimum.at(low, a, low[b])
+        np.minimum.at(low, b, low[a])
+        low = low[low]
+        if (before == low).all():
+            break
+    own = low != np.arange(len(ids))
+    return np.stack([ids[own], ids[low[own]]])
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each bounded chunk by stars around its smallest ids."""
     def stars(parts: list[np.ndarray]) -> pa.RecordBatch:
-        ids, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        low = np.arange(len(ids))
-        while True:
-            before = low.copy()
-            np.minimum.at(low, a, low[b])
-            np.minimum.at(low, b, low[a])
-            low = low[low]
-            if (before == low).all():
-                break
-        own = low != np.arange(len(ids))
-        return pa.record_batch([pa.array(ids[own]), pa.array(ids[low[own]])], ["a", "b"])
+        a, b = star_edges(np.concatenate(parts, axis=1))
+        return pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     held, size = [], 0
     for batch in batches:
