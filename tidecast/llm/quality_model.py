@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.scratch import Scratch, read
+from tidecast.llm.sums import as_slices, summed
 from tidecast.llm.textbytes import SPACE, U64, UPPER, Words, batches_of_words, mix
 
 BUCKETS = 1 << 14
@@ -59,26 +60,13 @@ def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spot = (other >> U64(shift) & U64(WIDTH - 1)).astype(np.int64)
                 sign = 1.0 - 2.0 * (other >> U64(shift + 10) & U64(1)).astype(np.float64)
                 sums += np.bincount(at + spot, sign, BUCKETS * WIDTH)
-    for k, part in enumerate(sums.astype(np.float32).reshape(-1, SLICE * WIDTH)):
-        if part.any():
-            yield pa.record_batch([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["slice", "sums"])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, part in zip(*(c.to_pylist() for c in batch.columns)):
-            held[k] = held.get(k, 0) + np.frombuffer(part, np.float32).astype(np.float64)
-    for k, part in held.items():
-        yield pa.record_batch([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["slice", "sums"])
+    yield from as_slices(sums, SLICE * WIDTH)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """One unit vector per word bucket, learned from all texts: 2 MB whatever the corpus."""
-    parts = docs.select("text").mapInArrow(_company, "slice int, sums binary").repartition(BUCKETS // SLICE, "slice")
-    out = np.zeros((BUCKETS, WIDTH))
-    for row in parts.mapInArrow(_add, "slice int, sums binary").collect():
-        out[row.slice * SLICE:(row.slice + 1) * SLICE] = np.frombuffer(row.sums).reshape(SLICE, WIDTH)
+    parts = docs.select("text").mapInArrow(_company, "slice int, sums binary")
+    out = summed(parts, BUCKETS * WIDTH, SLICE * WIDTH).reshape(BUCKETS, WIDTH)
     return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
