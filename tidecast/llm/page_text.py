@@ -104,8 +104,9 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one per line.
 
     The article is the ``article`` or ``main`` element, where the page has one;
-    else all that its template and its side parts leave.  Unclosed elements end
-    with the one around them.
+    its text stays whole even where other pages repeat it.  Else it is all that
+    the template and the side parts leave.  Unclosed elements end with the one
+    around them.
     """
     parts = list(tokens(page))
     names = {name for kind, name, _ in parts if kind == "open"}
@@ -123,7 +124,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     for kind, name, key in parts:
         inside, aside = (stack[-1][1], stack[-1][2]) if stack else (root is None, False)
         if kind == "text":
-            if inside and not aside and not (template and key.strip() and _key(kind, key) in template):
+            if inside and not aside and not (root is None and template and key.strip() and _key(kind, key) in template):
                 now.append(name)
             continue
         if name in BLOCKS or name in ASIDE_TAGS:
