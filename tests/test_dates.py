@@ -27,6 +27,11 @@ def test_parse_quote_dates(spark):
         assert by[s] == (ts, d), s
 
 
+def test_trailing_newline_is_no_date(spark):
+    df = spark.createDataFrame([("2024-01-02\n",), ("2024-01-02",)], "date string")
+    assert [r[0] for r in df.select(parse_trade_date("date")).collect()] == [None, dt.date(2024, 1, 2)]
+
+
 def test_business_days(spark):
     # Friday 2025-08-01, Saturday, Sunday: one step lands on Monday 2025-08-04.
     rows = [(dt.date(2025, 8, 1),), (dt.date(2025, 8, 2),), (dt.date(2025, 8, 3),)]

@@ -92,6 +92,14 @@ def test_category_test(spark):
     assert r["p_value"] == pytest.approx(chi2_sf_scalar(stat, 2))
 
 
+def test_category_test_with_two_values_or_one(spark):
+    two = D.category_test(long_df(spark, [0] * 50 + [1] * 50), long_df(spark, [0] * 30 + [1] * 10)).first()
+    assert two["statistic"] == pytest.approx(10.0)
+    assert two["p_value"] == pytest.approx(0.0069, abs=3e-4)
+    one = D.category_test(long_df(spark, [3] * 20), long_df(spark, [3] * 5)).first()
+    assert (one["statistic"], one["p_value"], one["drifted"]) == (0.0, 1.0, False)
+
+
 def test_tail_probabilities(spark):
     assert chi2_sf_scalar(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-6)
     assert chi2_sf_scalar(5.991464547107979, 2) == pytest.approx(0.05, rel=1e-6)

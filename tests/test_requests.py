@@ -73,6 +73,12 @@ def test_validation_statuses(spark):
     }
 
 
+def test_largest_horizon_is_too_short(spark):
+    row = ("big", dt.datetime(2024, 6, 3), "from_data", "AAA", 2_147_483_647, None, series(60))
+    checked = SV.validate_requests(parse_requests(spark.createDataFrame([row], REQUESTS_SCHEMA)))
+    assert checked.first()["status"] == "too_short"
+
+
 def test_explode_keeps_order_and_nulls(spark):
     reqs = spark.createDataFrame([("r", RECEIVED, "from_data", "A", 1, "default",
                                    {"date": ["2024-01-03", "2024-01-02 00:00:00+05:00"], "close": [None, 2.0]})],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted layouts of a date string: a bare ISO day, or an ISO day followed by
 # a space or "T", a wall-clock time, and an optional "Z" or ±HH:MM offset.
-QUOTE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?)?$"
+QUOTE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?)?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -375,8 +375,9 @@ def jensen_shannon(base_long: DataFrame, cur_long: DataFrame, group: str | None
 
 def category_test(base_long: DataFrame, cur_long: DataFrame, group: str | None = None,
                   alpha: float = 0.05) -> DataFrame:
-    """Chi-square goodness of fit of current counts against baseline shares
-    (two-proportion z-test when the baseline has exactly two categories)."""
+    """Chi-square goodness of fit of current counts against baseline shares.
+    With exactly two baseline categories the p-value is that of a two-proportion
+    z-test; a constant column has p-value 1."""
     ensure_importable(base_long.sparkSession)
     g = [group] if group else []
     bc = base_long.groupBy(COL, "value").agg(F.count(F.lit(1)).alias("cb"))
@@ -393,12 +394,11 @@ def category_test(base_long: DataFrame, cur_long: DataFrame, group: str | None =
     p1 = F.col("c1.cb") / F.col("nb")
     p2 = F.col("c1.cc") / F.col("nc")
     pooled = (F.col("c1.cb") + F.col("c1.cc")) / (F.col("nb") + F.col("nc"))
-    z = (p1 - p2) / F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("nb") + F.lit(1.0) / F.col("nc")))
-    two = F.col("k") == 2
-    stat = F.when(two, z).otherwise(F.col("chi2"))
-    pval = F.when(two, normal_two_sided(z)).otherwise(chi2_sf(F.col("chi2"), (F.col("k") - 1).cast("double")))
+    # A constant column has no spread; the tail functions see every row, so z is null there.
+    z = F.try_divide(p1 - p2, F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("nb") + F.lit(1.0) / F.col("nc"))))
+    pval = F.when(F.col("k") == 2, normal_two_sided(z)).otherwise(chi2_sf(F.col("chi2"), (F.col("k") - 1).cast("double")))
     pval = F.when(F.col("k") < 2, F.lit(1.0)).otherwise(pval)
-    return agg.select(*g, COL, stat.alias("statistic"), pval.alias("p_value"),
+    return agg.select(*g, COL, F.col("chi2").alias("statistic"), pval.alias("p_value"),
                       (pval < alpha).alias("drifted"))
 
 

@@ -35,7 +35,7 @@ def request_checks(parsed: DataFrame) -> DataFrame:
         .when(data & (F.col("series.date").isNull() | F.col("series.close").isNull()), F.lit("missing_array"))
         .when(data & (F.col("n_dates") != F.col("n_closes")), F.lit("length_mismatch"))
         .when(data & ~all_dates_valid(F.col("series.date")), F.lit("bad_date"))
-        .when(data & (F.col("n_dates") < F.lit(MIN_ROWS) + F.col("past_horizon")), F.lit("too_short"))
+        .when(data & (F.col("n_dates") < F.lit(MIN_ROWS) + F.col("past_horizon").cast("long")), F.lit("too_short"))
     )
     return parsed.withColumn("route", route).withColumn("status", status)
 
