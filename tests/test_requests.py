@@ -75,7 +75,7 @@ def test_validation_statuses(spark):
 
 def test_largest_horizon_is_too_short(spark):
     row = ("big", dt.datetime(2024, 6, 3), "from_data", "AAA", 2_147_483_647, None, series(60))
-    checked = SV.validate_requests(parse_requests(spark.createDataFrame([row], REQUESTS_SCHEMA)))
+    checked = SV.request_checks(parse_requests(spark.createDataFrame([row], REQUESTS_SCHEMA)))
     assert checked.first()["status"] == "too_short"
 
 
