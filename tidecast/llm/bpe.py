@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.scratch import read
 from tidecast.llm.textbytes import Remembered
 
-CACHED_WORDS = 900_000
+CACHED_WORDS = 500_000
 OUT_BYTES = 4 << 20
 END = "\n"  # stands for the end-of-word mark; no printable byte uses it
 

@@ -41,12 +41,14 @@ def _classes(found: Words) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, classes = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
+        hashes, classes, counts = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for _, _, found in batches_of_words(batch.column("text")):
             h, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
-            hashes.append(np.repeat(h, n))
-            classes.append(np.repeat(_classes(found)[first], n))
-        h, first, n = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+            hashes.append(h)
+            classes.append(_classes(found)[first])
+            counts.append(n)
+        h, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        n = np.bincount(place, np.concatenate(counts), len(h)).astype(np.int64)
         yield pa.record_batch([pa.array(h.view(np.int64)), pa.array(np.concatenate(classes)[first]), pa.array(n)], ["word", "class", "n"])
 
 

@@ -25,6 +25,7 @@ BUCKETS = 1 << 14
 WIDTH = 32
 SLICE = 1 << 10
 SHAPES = 1024
+PAIRS_AT_ONCE = 1 << 20
 MAX_LABELLED = 20_000
 LETTER = UPPER.copy()
 LETTER[97:123] = True
@@ -47,19 +48,26 @@ def _inside(found: Words) -> np.ndarray:
 def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of neighbours' random vectors for every word bucket of a partition."""
     sums = np.zeros(BUCKETS * WIDTH)
+
+    def add(mine: list[np.ndarray], theirs: list[np.ndarray]) -> None:
+        at = (np.concatenate(mine) % U64(BUCKETS)).astype(np.int64) * WIDTH
+        other = np.concatenate(theirs)
+        for shift in (20, 40):
+            spot = (other >> U64(shift) & U64(WIDTH - 1)).astype(np.int64)
+            sign = 1.0 - 2.0 * (other >> U64(shift + 10) & U64(1)).astype(np.float64)
+            np.add(sums, np.bincount(at + spot, sign, BUCKETS * WIDTH), out=sums)
+
+    mine, theirs = [], []
     for batch in batches:
-        mine, theirs = [], []
         for _, _, found in batches_of_words(batch.column("text")):
             same, h = _inside(found), found.hashes
             mine += [h[1:][same], h[:-1][same]]
             theirs += [h[:-1][same], h[1:][same]]
-        if mine:
-            at = (np.concatenate(mine) % U64(BUCKETS)).astype(np.int64) * WIDTH
-            other = np.concatenate(theirs)
-            for shift in (20, 40):
-                spot = (other >> U64(shift) & U64(WIDTH - 1)).astype(np.int64)
-                sign = 1.0 - 2.0 * (other >> U64(shift + 10) & U64(1)).astype(np.float64)
-                sums += np.bincount(at + spot, sign, BUCKETS * WIDTH)
+            if sum(map(len, mine)) >= PAIRS_AT_ONCE:
+                add(mine, theirs)
+                mine, theirs = [], []
+    if mine:
+        add(mine, theirs)
     yield from as_slices(sums, SLICE * WIDTH)
 
 

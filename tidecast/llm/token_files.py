@@ -26,7 +26,7 @@ from tidecast.llm.textbytes import Remembered
 
 BLOCK_TOKENS = 1 << 19
 CHECKPOINT_EVERY = 256
-CACHED_PIECES = 900_000
+CACHED_PIECES = 500_000
 TEXTS_AT_ONCE = 1000
 OUT_BYTES = 8 << 20
 
