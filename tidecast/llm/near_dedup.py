@@ -140,8 +140,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     which is the one kept.  A text of fewer words is one shingle; one without
     words, or null, has none and is linked with nothing.  Rows that repeat a
     doc_id count as one document with the first text in order; a null doc_id
-    stands alone.  A pair of exactly ``percent`` is found with a probability
-    above 0.9998, and surely if the sets are equal.
+    stands alone.  A pair of exactly 75 per cent is found with a probability
+    above 0.998, likelier the more alike it is, and surely if the sets are equal.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
