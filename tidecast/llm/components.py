@@ -56,8 +56,11 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
     one near it; the number of rounds grows with the logarithm of the longest
     path.  Ids without an edge are not returned.
     """
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
     edges = scratch.save(edges.filter("a != b").mapInArrow(_forest, "a long, b long"), f"{name}-0")
-    before, step = None, 0
+    before, step = state(edges), 0
     while True:
         step += 1
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -68,8 +71,8 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").union(
             low.select("a", F.col("m").alias("b"))).distinct()
         edges = scratch.save(small, f"{name}-{step}")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.countDistinct("a")).first()
-        if state == before and state[0] == state[2]:
+        after = state(edges)
+        if after == before:  # only stars around smallest ids stay as they are
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = state
+        before = after

@@ -7,9 +7,9 @@ exclusive-or population count tells high similarities apart precisely, so only
 promising pairs are compared on their full sets.
 
 A bucket of m sets is not turned into its m * m pairs.  Each round every set
-offers its most similar untested sets outside its component, first one, then
-four times as many as before.  Pairs that pass merge components; rounds go on
-until no promising pair is left, a number that grows with the logarithm of m.
+offers its most similar sets outside its component, and pairs that pass merge
+components.  A further round, with more offers, follows only where a set had
+more promising partners than it could offer; the last one offers all.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ BANDS, ROWS = 24, 4
 SKETCH_BITS = 512
 MARGIN = 0.15     # three standard deviations of the sketch's estimate
 TILE = 2048       # sets of one bucket that are compared at once
+OFFERS = (16, 256, None)  # partners that a set offers in each round; at last all
 SAMPLES = mix(np.arange(1, BANDS * ROWS + 1, dtype=U64)) | U64(1)
 
 
@@ -86,30 +87,29 @@ def similarity(differing_bits: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS * np.log1p(-share) / (4 * len(SAMPLES))
 
 
-def _offers(least: float, most: int):
-    """The ``most`` best pairs of every set in each tile of a bucket."""
+def _offers(least: float, most: int | None):
+    """The ``most`` best pairs of every set in each tile of a bucket, and whether the set had more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def offer(ids, comps, sketches, tested):
+        def offer(ids, comps, sketches):
             ids, comps = np.array(ids), np.array(comps)
             bits = np.frombuffer(b"".join(sketches), U64).reshape(len(ids), -1)
-            place = {x: k for k, x in enumerate(ids.tolist())}
-            pairs = [np.zeros((2, 0), np.int64)]
+            pairs = [np.zeros((3, 0), np.int64)]
             for k in range(len(ids)):
                 near = similarity(np.bitwise_count(bits ^ bits[k]).sum(axis=1))
                 near[comps == comps[k]] = -1
-                near[[place[x] for x in tested[k] or () if x in place]] = -1
                 good = np.flatnonzero(near >= least)
-                good = good[np.argsort(-near[good], kind="stable")[:most]]
-                pairs.append(np.stack([np.minimum(ids[k], ids[good]), np.maximum(ids[k], ids[good])]))
-            a, b = np.concatenate(pairs, axis=1)
-            return pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+                best = good[np.argsort(-near[good], kind="stable")[:most]]
+                more = np.full(len(best), len(best) < len(good))
+                pairs.append(np.stack([np.minimum(ids[k], ids[best]), np.maximum(ids[k], ids[best]), more]))
+            a, b, more = np.concatenate(pairs, axis=1)
+            return pa.record_batch([pa.array(a), pa.array(b), pa.array(more > 0)], ["a", "b", "more"])
 
-        key, held = None, ([], [], [], [])
+        key, held = None, ([], [], [])
         for batch in batches:
-            for tile, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "comp", "sketch", "tested"))):
+            for tile, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "comp", "sketch"))):
                 if tile != key and held[0]:
                     yield offer(*held)
-                    held = ([], [], [], [])
+                    held = ([], [], [])
                 key = tile
                 for column, value in zip(held, row):
                     column.append(value)
@@ -166,27 +166,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     # First every set meets the smallest of its buckets: enough for most groups.
     tested = verify(members.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "links-0")
-    step = 0
-    while True:
-        step += 1
-        found = connected_components(tested.filter("linked").select("a", "b"), scratch, f"merged-{step}")
+    found = connected_components(tested.filter("linked").select("a", "b"), scratch, "merged-0")
+    for step, most in enumerate(OFFERS, 1):
         labelled = members.select("key", "id", "n").join(found, "id", "left").select(
             "key", "id", "n", F.coalesce("component", "id").alias("comp"))
         open_keys = labelled.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low != high").select("key")
-        partners = tested.select("a", "b").union(tested.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(
-            F.col("a").alias("id")).agg(F.collect_set("b").alias("tested"))
-        rows = labelled.join(open_keys, "key").join(sets.select("id", "sketch"), "id").join(partners, "id", "left")
+        rows = labelled.join(open_keys, "key").join(sets.select("id", "sketch"), "id")
         # A large bucket is compared tile by tile: each row goes to the tiles that pair its part with another.
         parts = F.ceil(F.col("n") / (TILE // 2))
         own = F.pmod(F.xxhash64("id"), parts)
         others = F.when(parts == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1).cast("array<int>"))
         tiled = rows.withColumn("other", F.explode(others)).select(
-            F.xxhash64("key", F.least(own, F.col("other")), F.greatest(own, F.col("other"))).alias("key"), "id", "comp", "sketch", "tested")
-        offers = tiled.repartition("key").sortWithinPartitions("key").mapInArrow(_offers(percent / 100 - MARGIN, 4 ** (step - 1)), "a long, b long").distinct()
-        fresh = scratch.save(offers, f"offers-{step}")
-        if fresh.isEmpty():
+            F.xxhash64("key", F.least(own, F.col("other")), F.greatest(own, F.col("other"))).alias("key"), "id", "comp", "sketch")
+        offers = tiled.repartition("key").sortWithinPartitions("key").mapInArrow(
+            _offers(percent / 100 - MARGIN, most), "a long, b long, more boolean").groupBy("a", "b").agg(F.bool_or("more").alias("more"))
+        offers = scratch.save(offers, f"offers-{step}")
+        links = verify(offers.select("a", "b").join(tested, ["a", "b"], "left_anti"), f"links-{step}")
+        merged = links.filter("linked").select("a", "b")
+        if not merged.isEmpty():
+            found = connected_components(merged.union(found.select("id", "component")), scratch, f"merged-{step}")
+        if offers.filter("more").isEmpty():
             break
-        tested = tested.union(verify(fresh, f"links-{step}"))
+        tested = tested.union(links)
     groups = same.join(found, "id", "left").select("print", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("print"))
     result = signed.withColumn("print", own).join(groups, ["print", "n_shingles"], "left")
