@@ -60,11 +60,25 @@ def test_whole_sample_wasserstein_and_self(spark):
     for buckets in (1, 5, 16):
         d = D.wasserstein_distance(D.long_values(bdf, ["x"]), D.long_values(cdf, ["x"]), buckets).first()
         assert d["distance"] == pytest.approx(brute(b, c)[0], rel=1e-9)
-    assert D.ranges_for(10) == 1 and D.ranges_for(2_500_000) == 3 and D.ranges_for(10**12) == 256
+    assert D.ranges_for(10) == 1 and D.ranges_for(2_500_000) == 3 and D.ranges_for(10**12) == 10**6
     approx = D.wasserstein_drift_approx(bdf, cdf, ["x"]).first()["score"]
     assert abs(approx - w["score"]) <= 0.01 + 0.01 * w["score"]
 
 
+def test_binned_wasserstein_counts_the_tails(spark):
+    rng = np.random.default_rng(5)
+    b, c = rng.normal(0, 0.02, 3000), rng.normal(0.001, 0.02, 2000)
+    b[:9], c[:3] = 99.0, -0.99  # rare spikes far outside the rest
+    frames = [spark.createDataFrame([(float(v), float(v) * 1e3 + 1e6, 7.0) for v in x], "x double, far double, same double") for x in (b, c)]
+    exact = {r["column_name"]: r["score"] for r in D.wasserstein_drift(*frames, ["x", "far", "same"]).collect()}
+    binned = {r["column_name"]: r["score"] for r in D.wasserstein_drift_approx(*frames, ["x", "far", "same"]).collect()}
+    assert binned.keys() == exact.keys()
+    assert binned["x"] > 0.05 and binned["same"] == 0
+    for column, score in exact.items():
+        assert abs(binned[column] - score) <= 0.001 + 0.001 * score
+    assert D.wasserstein_drift_approx(frames[0], frames[1].limit(0), ["x"]).count() == 0
+
+
 def test_choose_drift_test(spark):
     small = spark.createDataFrame([(float(i % 2), float(i), float(i % 4)) for i in range(100)], "a double, b double, c double")
     got = {r["column_name"]: r["test"] for r in D.choose_drift_test(small, ["a", "b", "c"]).collect()}
@@ -144,7 +158,8 @@ def test_daily_drift_routes_columns_to_their_tests(spark):
     assert counts == {d: sum(daily[(d, c)]["drifted"] for c in ("x", "c")) for d in (d1, d2)}
 
 
-def test_frozen_reduction_gives_the_same_daily_drift(spark):
+@pytest.mark.parametrize("per_range", [1_000_000, 200])
+def test_frozen_reduction_gives_the_same_daily_drift(spark, monkeypatch, per_range):
     import datetime as dt
     import os
     import tempfile
@@ -158,6 +173,7 @@ def test_frozen_reduction_gives_the_same_daily_drift(spark):
                                 "date date, x double, y double")
     direct = sorted(map(tuple, D.daily_drift(base, cur, ["x", "y"]).collect()))
     path = os.path.join(tempfile.mkdtemp(prefix="reduction-"), "r")
+    monkeypatch.setattr(D, "VALUES_PER_RANGE", per_range)
     D.BaselineReduction.of(base, ["x", "y"]).save(path)
     frozen = sorted(map(tuple, D.daily_drift(base, cur, ["x", "y"], reduced=D.BaselineReduction.load(spark, path)).collect()))
     assert [(a[0], a[1], a[3]) for a in direct] == [(b[0], b[1], b[3]) for b in frozen]

@@ -74,26 +74,27 @@ def baseline_stats(base_long: DataFrame) -> DataFrame:
 
 
 VALUES_PER_RANGE = 1_000_000
-MAX_RANGES = 256
 
 
 def ranges_for(baseline_rows: int) -> int:
     """Value ranges per column so that each range's running sums and lookups
-    cover about a million baseline values: one range for small baselines,
-    up to 256 tasks per column for very large ones."""
-    return int(max(1, min(MAX_RANGES, -(-int(baseline_rows) // VALUES_PER_RANGE))))
+    cover about a million baseline values, however many there are."""
+    return max(1, -(-int(baseline_rows) // VALUES_PER_RANGE))
 
 
 def value_bounds(base_long: DataFrame, buckets: int = 1) -> DataFrame | None:
     """Per column, buckets − 1 approximate quantiles of the baseline values:
     range boundaries that split each column's work into ``buckets`` tasks.
     They come from Spark's mergeable quantile sketch, so computing them
-    needs bounded memory; only their order matters for exactness.  With a
-    single range there are no boundaries (None)."""
+    needs bounded memory; only their order matters for exactness.  A sketch
+    depends on the order in which it is merged, so the boundaries are computed
+    once and kept: every later step sees the same ranges.  With a single range
+    there are no boundaries (None)."""
     if buckets <= 1:
         return None
     levels = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
-    return base_long.groupBy(COL).agg(F.percentile_approx("value", levels, 1000).alias("bounds"))
+    bounds = F.percentile_approx("value", levels, max(1000, 4 * buckets)).alias("bounds")
+    return base_long.groupBy(COL).agg(bounds).checkpoint(eager=True)
 
 
 def bucket_of(value: Column, bounds: Column) -> Column:
@@ -320,26 +321,39 @@ def wasserstein_drift(baseline: DataFrame, current: DataFrame, columns: list[str
 
 
 def wasserstein_drift_approx(baseline: DataFrame, current: DataFrame, columns: list[str],
-                             threshold: float = 0.1, grid: int = 2000,
-                             accuracy: int = 20000) -> DataFrame:
-    """W1 = ∫₀¹ |F⁻¹(u) − G⁻¹(u)| du on a midpoint grid of quantiles.
-
-    Each side is summarised by Spark's mergeable quantile sketch, so memory
-    per task stays bounded whatever the sizes; only 2·grid numbers per column
-    meet at the end."""
-    levels = [(i + 0.5) / grid for i in range(grid)]
-    lv = F.array(*[F.lit(x) for x in levels])
-
-    def sketch(long: DataFrame, name: str) -> DataFrame:
-        return long.groupBy(COL).agg(F.percentile_approx("value", lv, accuracy).alias(name))
-
+                             threshold: float = 0.1) -> DataFrame:
+    """Wasserstein scores from counts and sums per value bin.
+
+    Values are centred and scaled by the baseline's mean and spread and fall in
+    bins that are narrow near the mean and widen away from it, some ten thousand
+    per column whatever the row count.  The signed area between the two
+    distribution functions is exact in every bin, tails included, so a score is
+    off only by the bins in which the functions cross."""
     base_long = long_values(baseline, columns)
-    std = baseline_stats(base_long).select(COL, "std")
-    j = sketch(base_long, "qb").join(sketch(long_values(current, columns), "qc"), COL).join(std, COL)
-    dist = F.aggregate(F.zip_with("qb", "qc", lambda x, y: F.abs(x - y)), F.lit(0.0),
-                       lambda acc, x: acc + x) / F.lit(float(grid))
-    score = dist / F.greatest(F.col("std"), F.lit(STD_FLOOR))
-    return j.select(COL, score.alias("score"), (score >= threshold).alias("drifted"))
+    scale = baseline_stats(base_long).select(
+        COL, (F.col("total") / F.col("n")).alias("mean"), F.greatest("std", F.lit(STD_FLOOR)).alias("spread"))
+    both = base_long.withColumn("frozen", F.lit(True)).unionByName(
+        long_values(current, columns).withColumn("frozen", F.lit(False)))
+    z, frozen = F.col("z"), F.col("frozen")
+    bins = (both.join(F.broadcast(scale), COL)
+            .select(COL, "frozen", ((F.col("value") - F.col("mean")) / F.col("spread")).alias("z"))
+            .groupBy(COL, F.floor(F.signum(z) * F.log1p(F.abs(z) * 100) * 500).alias("bin"))
+            .agg(F.count_if(frozen).alias("b"), F.count_if(~frozen).alias("c"),
+                 F.sum(F.when(frozen, z).otherwise(0.0)).alias("zb"), F.sum(F.when(~frozen, z).otherwise(0.0)).alias("zc"),
+                 F.min("z").alias("low"), F.max("z").alias("high")))
+    column = Window.partitionBy(COL)
+    ordered = column.orderBy("bin")
+    shares = bins.withColumn("nb", F.sum("b").over(column)).withColumn("nc", F.sum("c").over(column)).where(
+        "nb > 0 and nc > 0").withColumn("gap", F.try_divide("b", "nb") - F.try_divide("c", "nc"))
+    gaps = shares.select(
+        "*", F.sum("gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
+        F.coalesce(F.lead("low").over(ordered), "high").alias("next"))
+    high = F.col("high")
+    inside = ((F.col("after") - F.col("gap")) * (high - F.col("low"))
+              + F.try_divide(F.col("b") * high - F.col("zb"), F.col("nb"))
+              - F.try_divide(F.col("c") * high - F.col("zc"), F.col("nc")))
+    scores = gaps.groupBy(COL).agg(F.sum(F.abs(inside) + F.abs("after") * (F.col("next") - high)).alias("score"))
+    return scores.select(COL, "score", (F.col("score") >= threshold).alias("drifted"))
 
 
 # ---------------------------------------------------------------- categorical tests

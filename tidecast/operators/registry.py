@@ -203,3 +203,20 @@ def alias_for_env(env: str) -> str:
     if e in ("prod", "production"):
         return "champion"
     raise ValueError(f"unknown environment {env!r}")
+
+
+def factor_effects(runs: DataFrame, grid_factors: DataFrame) -> DataFrame:
+    """Mean train and test error of each experiment's runs per factor level.
+
+    An experiment is named '<family>.<grid>'.  Active runs with both errors
+    count; one that doesn't state a factor is left out for that factor."""
+    train, test = F.col("metrics")["overall_train_rmse"], F.col("metrics")["overall_test_rmse"]
+    dot = F.instr("experiment", ".")
+    counted = runs.where(F.col("active") & (dot > 0)).select(
+        "experiment", "params", F.expr("substring(experiment, instr(experiment, '.') + 1)").alias("grid"),
+        train.alias("train"), test.alias("test"),
+    ).where("train is not null and test is not null and not isnan(train) and not isnan(test)")
+    factors = grid_factors.select("grid", "factor").distinct()
+    levels = counted.join(factors, "grid").withColumn("level", F.col("params")[F.col("factor")])
+    return levels.where("level is not null").groupBy("experiment", "factor", "level").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("train").alias("train_rmse"), F.avg("test").alias("test_rmse"))

@@ -65,6 +65,13 @@ def run_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return E.run_metrics(E.evaluate_panel(split_scored(spark, root), None))
 
 
+def backtest_price_forecasts_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far past price forecasts were off, from every origin after the date cutoff."""
+    clean = clean_panel_job(spark, root)
+    feats = C.with_split(I.build_features(clean, calendar=False), C.date_cutoff(clean)).where("split = 'test'")
+    return E.backtest_prices(fixed_chain().transform(feats, keep=["ticker", "date"]), clean)
+
+
 def origin_job(spark: SparkSession, root: str, origin: str = "latest") -> DataFrame:
     clean = clean_panel_job(spark, root)
     return FC.forecast_origin(I.build_features(clean, calendar=False), clean, origin)

@@ -107,10 +107,21 @@ def recent_dates_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return D.latest_dates(scored, n).select("ticker", "date", "target", "prediction")
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def establish_drift_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     """Freeze the scored training-period rows as the drift baseline, with the
-    model and its settings saved beside them."""
+    model, its settings and the aggregates that daily comparisons read.
+
+    A frozen baseline stays as it is.  The aggregates' range count is written
+    last; a run that was stopped before it is done again from the start."""
     folder = job_folder(spark, root, "drift_baseline")
+    if _written(spark, f"{folder}/reduction/ranges"):
+        return spark.read.parquet(f"{folder}/baseline")
     base, _ = scored_split(spark, root)
     base.repartition("ticker").sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(
         f"{folder}/baseline")
@@ -124,25 +135,14 @@ def establish_drift_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([(json.dumps(meta),)], "model string").coalesce(1).write.mode("overwrite").text(
         f"{folder}/model")
     frozen = spark.read.parquet(f"{folder}/baseline")
-    # Aggregate the frozen baseline once for every later daily comparison.
     D.BaselineReduction.of(frozen, MONITORED).save(f"{folder}/reduction")
     return frozen
 
 
-def frozen_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """The frozen baseline, established first if it does not exist yet."""
-    folder = job_folder(spark, root, "drift_baseline")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/baseline/_SUCCESS")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return establish_drift_baseline_job(spark, root)
-    return spark.read.parquet(f"{folder}/baseline")
-
-
 def refresh_drift_report_job(spark: SparkSession, root: str, backfill: int = 20) -> DataFrame:
     """Replace the metrics table with one row per latest current date,
     compared against the frozen baseline and its frozen aggregates."""
-    base = frozen_baseline(spark, root)
+    base = establish_drift_baseline_job(spark, root)
     reduced = D.BaselineReduction.load(spark, f"{job_folder(spark, root, 'drift_baseline')}/reduction")
     _, cur = scored_split(spark, root)
     report = D.drift_report(base, cur, MONITORED, backfill, reduced=reduced)
@@ -155,9 +155,7 @@ def metrics_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily metrics table as dashboards read it; refreshed first when it
     has not been written yet."""
     path = f"{job_folder(spark, root, 'drift_metrics')}/daily_metrics"
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+    if _written(spark, path):
         return spark.read.parquet(path)
     return refresh_drift_report_job(spark, root)
 

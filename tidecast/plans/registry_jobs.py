@@ -46,6 +46,11 @@ def best_run_job(spark: SparkSession, root: str, run_date: str | None = None) ->
     return R.best_run(_runs(spark, root), run_date)
 
 
+def experiment_factor_effects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which settings help and which overfit: mean errors per factor level."""
+    return R.factor_effects(_runs(spark, root), read_table(spark, root, "grid_factors"))
+
+
 def model_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive row per current alias: version, run, bundle, date, params."""
     return R.model_summary(_events(spark, root), _runs(spark, root))
