@@ -48,20 +48,24 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stars(held)
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every id with an edge to a smaller one has just that edge, and none leads to it."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
     """(id, component): the smallest id reachable from each end of ``edges``.
 
     ``edges`` has two long columns ``a`` and ``b`` in any order.  Each round
     links every larger neighbour of an id, then the id itself, to the smallest
-    one near it; the number of rounds grows with the logarithm of the longest
-    path.  Ids without an edge are not returned.
+    one near it, until only stars around smallest ids are left; the number of
+    rounds grows with the logarithm of the longest path.  Ids without an edge
+    are not returned.
     """
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = scratch.save(edges.filter("a != b").mapInArrow(_forest, "a long, b long"), f"{name}-0")
-    before, step = state(edges), 0
-    while True:
+    edges, step = scratch.save(edges.filter("a != b").mapInArrow(_forest, "a long, b long"), f"{name}-0"), 0
+    while not _settled(edges):
         step += 1
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -71,8 +75,5 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").union(
             low.select("a", F.col("m").alias("b"))).distinct()
         edges = scratch.save(small, f"{name}-{step}")
-        after = state(edges)
-        if after == before:  # only stars around smallest ids stay as they are
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = after
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

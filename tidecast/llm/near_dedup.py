@@ -8,8 +8,8 @@ promising pairs are compared on their full sets.
 
 A bucket of m sets is not turned into its m * m pairs.  Each round every set
 offers its most similar sets outside its component, and pairs that pass merge
-components.  A further round, with more offers, follows only where a set had
-more promising partners than it could offer; the last one offers all.
+components.  A second round, which offers all, follows only where a set had
+more promising partners than it could offer.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ BANDS, ROWS = 24, 4
 SKETCH_BITS = 512
 MARGIN = 0.15     # three standard deviations of the sketch's estimate
 TILE = 2048       # sets of one bucket that are compared at once
-OFFERS = (16, 256, None)  # partners that a set offers in each round; at last all
+OFFERS = (16, None)  # partners that a set offers in each round; at last all
 SAMPLES = mix(np.arange(1, BANDS * ROWS + 1, dtype=U64)) | U64(1)
 
 
