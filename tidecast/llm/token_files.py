@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.llm.bpe import byte_characters
 from tidecast.llm.huffman import Codebook, code_lengths
 from tidecast.llm.scratch import Scratch, read
 from tidecast.llm.textbytes import Remembered
@@ -43,7 +45,8 @@ class PieceEncoder:
     Such tokenizers never join a word with the white space after it, so a text is
     the concatenation of its space-led words.  Texts in which that may fail (rare
     white space, special tokens) are encoded whole.  Nor do they join a letter with
-    the comma or full stop after it, so such words share an entry of the library's.
+    the punctuation after it, so words share an entry whatever follows them.  A word
+    of letters alone needs no splitting and goes straight to the library's merges.
     """
 
     def __init__(self, path: str) -> None:
@@ -51,16 +54,21 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.characters = dict(enumerate(byte_characters()))
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = Remembered(self._piece, CACHED_PIECES)
-        self.marks = {mark: self._library(mark) for mark in ".,"}
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if piece[-1] in self.marks and piece[-2:-1].isalpha():
-            return self.known[piece[:-1]] + self.marks[piece[-1]]
+        word = piece.rstrip(punctuation)
+        if word != piece and word[-1:].isalpha():
+            return self.known[word] + self.known[piece[len(word):]]
+        if word.removeprefix(" ").isalpha():
+            symbols = word.encode().decode("latin-1").translate(self.characters)
+            return np.array([token.id for token in self.merges.tokenize(symbols)], "<u4").tobytes()
         return self._library(piece)
 
     def encode(self, text: str) -> bytes:
