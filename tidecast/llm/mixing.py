@@ -17,6 +17,7 @@ from tidecast.llm.scratch import Scratch, read
 DIMENSIONS = ("source", "lang", "topic")
 #: Target shares are the present ones to this power, made to sum to 1: below 1 evens large and small values out.
 EVENNESS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+CELLS_A_TASK = 200_000
 
 
 def form_of(text: Column) -> Column:
@@ -34,21 +35,25 @@ def word_count(text: Column) -> Column:
 
 def fit_weights(cells: DataFrame, evenness: dict[str, float], scratch: Scratch, tolerance: float = 0.001, most_rounds: int = 50) -> DataFrame:
     """``cells`` (dimensions, tokens) with ``weight``, whose share of every value
-    of every dimension is within ``tolerance`` of its target."""
-    total = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    of every dimension is within ``tolerance`` of its target.
+
+    Tables of cells get as many partitions as their rows need, however many the
+    documents have, so that a round on few cells takes few tasks."""
+    total, n_cells = cells.agg(F.sum("tokens"), F.count(F.lit(1))).first()
+    total, tasks = total or 1.0, 1 + n_cells // CELLS_A_TASK
     targets = {}
     for dim, power in evenness.items():
         shares = cells.groupBy(dim).agg(F.pow(F.sum("tokens") / total, F.lit(power)).alias("want"))
         scale = total / (shares.agg(F.sum("want")).first()[0] or 1.0)
-        targets[dim] = scratch.save(shares.withColumn("want", F.col("want") * scale), f"target-{dim}")
-    cells = cells.withColumn("weight", F.col("tokens"))
+        targets[dim] = scratch.save(shares.withColumn("want", F.col("want") * scale).coalesce(tasks), f"target-{dim}")
+    cells = scratch.save(cells.withColumn("weight", F.col("tokens")).coalesce(tasks), "weights")
     for step in range(most_rounds):
         off = []
         for dim, target in targets.items():
-            sums = cells.groupBy(dim).agg(F.sum("weight").alias("have")).join(target, dim).select(dim, (F.col("want") / F.col("have")).alias(f"by_{dim}"))
+            sums = cells.groupBy(dim).agg(F.sum("weight").alias("have")).coalesce(tasks).join(target, dim).select(dim, (F.col("want") / F.col("have")).alias(f"by_{dim}"))
             cells = cells.join(sums, dim).withColumn("weight", F.col("weight") * F.col(f"by_{dim}"))
             off.append(F.max(F.abs(F.col(f"by_{dim}") - 1)))
-        cells = scratch.save(cells, f"weights-{step}")
+        cells = scratch.save(cells.coalesce(tasks), f"weights-{step}")
         worst = cells.agg(F.greatest(*off)).first()[0]
         cells = cells.drop(*[f"by_{dim}" for dim in targets])
         if worst is None or worst <= tolerance:
