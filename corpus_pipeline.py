@@ -33,8 +33,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the lines that ten of them share; n_chars follows."""
-    deduped = drop_repeated_lines(docs).select(docs.columns)
+    """All documents, without the lines that ten of them share; n_chars follows.
+
+    The first document with such a line keeps it, so that a text with many
+    copies stays in the corpus once."""
+    deduped = drop_repeated_lines(docs, keep_first=True).select(docs.columns)
     return deduped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else deduped
 
 
