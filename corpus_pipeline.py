@@ -47,8 +47,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A sample whose tokens are spread over sources, languages and topics as wanted."""
-    return mix_documents(docs).filter("kept").select(docs.columns)
+    """As many tokens, spread over sources, languages and topics as wanted: rare documents repeat."""
+    repeated = mix_documents(docs).filter("kept").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,3 +11,12 @@ def test_a_text_with_many_copies_stays_once(spark):
     left = [r.text for r in corpus_pipeline.one_of_each_group(spark, lined, "").collect()]
     assert left.count(copied) == 1
     assert sum("Shared footer" in text for text in left) == 1
+
+
+def test_mixing_repeats_rare_documents(spark):
+    rows = [(i, "word " * 50, "en", "large") for i in range(400)] + [(900, "one rare note", "en", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    assert mixed.columns == docs.columns
+    ids = [r.doc_id for r in mixed.collect()]
+    assert ids.count(900) > 5 and len(set(ids)) > 350

@@ -103,6 +103,17 @@ def test_mixing_meets_targets(spark):
     assert out.probability.between(0, 1).all() and out.probability.max() == pytest.approx(1)
 
 
+def test_a_rare_source_repeats_and_leaves_the_others(spark):
+    rows = [(i, "word " * 50, "en", f"s{i % 4}") for i in range(4000)] + [(9000, "word", "en", "rare")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = mixing.mix_documents(frame, {"source": 0.7, "lang": 1.0}).toPandas()
+    assert (out.copies * out.tokens).sum() / out.tokens.sum() == pytest.approx(1, abs=0.03)
+    rare = out[out.source == "rare"].iloc[0]
+    assert rare.copies in (int(rare.weight), int(rare.weight) + 1) and rare.copies > 10
+    half = mixing.mix_documents(frame, {"source": 0.7, "lang": 1.0}, budget=100_000).toPandas()
+    assert (half.copies * half.tokens).sum() == pytest.approx(100_000, rel=0.06)
+
+
 def test_bpe_round_trip(docs, tokenizers):
     from tokenizers import Tokenizer
 

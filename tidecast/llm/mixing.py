@@ -2,9 +2,10 @@
 
 Iterative proportional fitting: token weights of the cells (one per combination
 of values) are scaled to each dimension's targets in turn until all hold at
-once.  Documents are then sampled with the probability that their cell's factor
-gives.  The cells are a small aggregate of the corpus but stay a distributed
-table, since the number of sources has no bound.
+once.  Documents are then repeated or sampled as their cell's factor says, up to
+a budget of tokens, so a rare cell that must grow does not thin out the others.
+The cells are a small aggregate of the corpus but stay a distributed table, since
+the number of sources has no bound.
 """
 
 from __future__ import annotations
@@ -61,15 +62,20 @@ def fit_weights(cells: DataFrame, evenness: dict[str, float], scratch: Scratch,
     return cells
 
 
-def mix_documents(docs: DataFrame, evenness: dict[str, float] | None = None, seed: int = 3) -> DataFrame:
-    """``docs`` with tokens, topic, weight, probability and kept.
+def mix_documents(docs: DataFrame, evenness: dict[str, float] | None = None, seed: int = 3, budget: float | None = None) -> DataFrame:
+    """``docs`` with tokens, topic, weight, probability, copies and kept.
+
+    The copies of all documents hold about ``budget`` tokens, by default as many
+    as ``docs``.  A document whose cell must grow 2.3-fold has two copies, and a
+    third with probability 0.3; ``probability`` is that of at least one copy,
+    which ``kept`` documents have.
 
     Takes doc_id, text, source and lang, and topic if there is one; all columns
     pass through and those named like a result are replaced, except topic.  A
     null source, language or topic is a value of its own.  Texts without a word
     have no weight and are never kept.  The choice depends only on doc_id,
     text and ``seed``, so repeated rows share their fate and a rerun samples
-    the same rows.  The cell that must grow most is kept whole.
+    the same rows.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     evenness = evenness or EVENNESS
@@ -79,15 +85,17 @@ def mix_documents(docs: DataFrame, evenness: dict[str, float] | None = None, see
     named = docs.withColumns({"topic": topic, "tokens": word_count(text), **{f"_{dim}": c for dim, c in cell.items()}})
     cells = scratch.save(named.filter("tokens > 0").groupBy(*[F.col(f"_{dim}").alias(dim) for dim in evenness]).agg(F.sum("tokens").alias("tokens")), "cells")
     weights = fit_weights(cells, evenness, scratch).withColumn("factor", F.col("weight") / F.col("tokens"))
-    top = weights.agg(F.max("factor")).first()[0] or 1.0
+    scale = 1.0 if budget is None else budget / (weights.agg(F.sum("weight")).first()[0] or 1.0)
     factors = weights.select(*[F.col(dim).alias(f"_{dim}") for dim in evenness], "factor")
-    chance = F.when(F.col("tokens") > 0, F.coalesce(F.col("factor") / F.lit(top), F.lit(0.0))).otherwise(0.0)
+    wanted = F.when(F.col("tokens") > 0, F.coalesce(F.col("factor") * F.lit(scale), F.lit(0.0))).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.col("doc_id"), text, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     joined = named.drop("factor").join(factors, [f"_{dim}" for dim in evenness], "left").drop(*[f"_{dim}" for dim in evenness])
-    return joined.withColumns({"weight": F.coalesce(F.col("factor") * F.col("tokens"), F.lit(0.0)), "probability": chance, "kept": draw < chance}).drop("factor")
+    copies = F.floor(wanted) + (draw < wanted - F.floor(wanted)).cast("long")
+    return joined.withColumns({"weight": F.coalesce(F.col("factor") * F.col("tokens"), F.lit(0.0)), "probability": F.least(wanted, F.lit(1.0)),
+                               "copies": copies, "kept": copies > 0}).drop("factor")
 
 
 def mixing_job(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrated weight, probability and choice of every document."""
+    """Calibrated weight, probability and copies of every document."""
     docs = read(spark, root, "documents").select("doc_id", "text", "source", "lang")
-    return mix_documents(docs).select("doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "kept")
+    return mix_documents(docs).select("doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "copies", "kept")
