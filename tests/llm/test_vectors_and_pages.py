@@ -18,6 +18,17 @@ def test_embedding_groups_match_all_pairs(spark):
     assert all(r.kept == (r.component_id == r.vec_id) for r in out)
 
 
+def test_lone_pairs_are_found_however_many_vectors(spark):
+    rng = np.random.default_rng(5)
+    m = rng.standard_normal((4_000, 64))
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    off = m[2000:2300] - (m[2000:2300] * m[:300]).sum(axis=1, keepdims=True) * m[:300]
+    m[2000:2300] = 0.701 * m[:300] + (1 - 0.701 ** 2) ** 0.5 * off / np.linalg.norm(off, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    groups = embedding_dedup.embedding_groups(vectors, least=0.7, window=16)
+    assert groups.filter("component_id = vec_id - 2000").count() >= 290
+
+
 def test_huffman_round_trip_and_limit():
     rng = np.random.default_rng(3)
     ids = np.minimum(rng.geometric(0.02, 5_000), 3_000)

@@ -2,7 +2,9 @@
 
 Each pass orders all vectors by the concatenated signs of its own random
 projections, so vectors at a small angle tend to stand close together, and
-compares every vector with those next to it by exact cosine.  Verified pairs of
+compares every vector with those next to it by exact cosine.  The more vectors
+there are, the more of them stand between the two of a pair, so the number of
+passes grows with their count.  Verified pairs of
 all passes are united to components.  All links of a vector lie inside its
 component, so counting them there, block by block, is exact even where a dense
 group is larger than any window.
@@ -10,6 +12,7 @@ group is larger than any window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,18 @@ from tidecast.llm.components import connected_components, star_edges
 from tidecast.llm.scratch import Scratch, read
 
 TILE = 1024
+FEWEST_PASSES = 16
+
+
+def passes_needed(vectors: int, window: int, least: float, recall: float) -> int:
+    """Passes that find a pair at cosine ``least`` with probability ``recall``.
+
+    Each sign agrees with probability 1 - angle / pi.  Among evenly spread vectors
+    a pair shares a window once its first log2(vectors / window) signs agree.
+    """
+    agree = 1 - math.acos(min(max(least, 0.0), 1.0)) / math.pi
+    found = agree ** max(0.0, math.log2(max(vectors, 1) / window))
+    return max(FEWEST_PASSES, math.ceil(math.log(1 - recall) / math.log1p(-min(found, 0.999))))
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +154,13 @@ def _tile_counts(least: float):
     return work
 
 
-def embedding_groups(vectors: DataFrame, least: float = 0.9, passes: int = 16, window: int = 256, seed: int = 7) -> DataFrame:
+def embedding_groups(vectors: DataFrame, least: float = 0.9, recall: float = 0.99, window: int = 256, seed: int = 7) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``.
 
     Takes an integer ``vec_id`` and an array ``embedding``; other columns are
     not read.  Two vectors are linked when their cosine is at least ``least``.
+    Among evenly spread vectors, a pair at just this cosine that nothing else
+    connects is found with probability ``recall``, however many there are.
     Vectors that are null, empty, zero or hold a null or non-finite component
     link with nothing, nor do vectors of different lengths.  Equal directions
     count as one until the links are counted.  A null vec_id stands alone;
@@ -154,6 +171,7 @@ def embedding_groups(vectors: DataFrame, least: float = 0.9, passes: int = 16, w
     rows = scratch.save(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").mapInArrow(_units, "id long, unit binary"), "units")
     known = rows.filter("id is not null and unit is not null")
     distinct = scratch.save(known.groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct")
+    passes = passes_needed(distinct.count(), window, least, recall)
     ordered = (distinct.select("id", "unit").mapInArrow(_keys(passes, seed), "turn int, key binary, id long, unit binary")
                .repartitionByRange("turn", "key").sortWithinPartitions("turn", "key", "id"))
     compared = scratch.save(ordered.select("id", "unit").mapInArrow(_windows(window, least), "a long, b long, seam int, unit binary"), "compared")
