@@ -78,17 +78,6 @@ def test_winsor_bounds_and_clip(spark):
     assert clipped[dt.date(2024, 2, 1)] is None
 
 
-def test_exact_quantiles_sort_few_values(spark):
-    spread = spark.range(200_000).select(F.randn(4).alias("x")).localCheckpoint()
-    assert C.values_near_quantiles(spread, "x", [0.01, 0.99]).count() < 1_000
-    few = spark.createDataFrame([(v,) for v in (3.0, None, -1.0, 0.0, 0.0, 7.5, 2.0)], "x double")
-    same = spark.range(5_000).select((F.col("id") % 3).cast("double").alias("x"))
-    for df in (spread, few, same, few.limit(0)):
-        for low, high in ((0.01, 0.99), (0.0, 1.0), (0.5, 0.5)):
-            want = df.agg(F.percentile("x", F.lit(low)), F.percentile("x", F.lit(high))).first()
-            assert tuple(C.exact_quantiles(df, "x", {"lo": low, "hi": high}).first()) == tuple(want)
-
-
 def test_winsor_bounds_approx_within_rank_error(spark):
     import numpy as np
 

@@ -3,7 +3,7 @@ its statistics, the chronological split and winsorizing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.panel import by_ticker
@@ -135,51 +135,14 @@ def split_by_date(panel: DataFrame, train_ratio: float = 0.8) -> DataFrame:
     return with_split(panel, date_cutoff(panel, train_ratio))
 
 
-def values_near_quantiles(df: DataFrame, column: str, quantiles: list[float], accuracy: int = 100_000) -> DataFrame:
-    """The distinct values (value, part, n, start, total) of the value ranges that
-    hold the ranks of ``quantiles``; ``start`` values lie below the range ``part``.
-
-    A sketch cuts narrow ranges around the quantiles, and exact counts tell which
-    ranges hold the ranks.  An error of the sketch can only make the result longer.
-    """
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("value"))
-    around = sorted({min(max(q + d / accuracy, 0.0), 1.0) for q in quantiles for d in (-3, 3)})
-    cuts = values.agg(F.percentile_approx("value", around, accuracy)).scalar()
-    part = sum(((F.col("value") > cuts.getItem(i)).cast("int") for i in range(len(around))), F.lit(0))
-    parted = values.withColumn("part", part)
-    below = parted.agg(F.array(*[F.count_if(F.col("part") < i) for i in range(len(around) + 2)])).scalar()
-    start, stop, total = below.getItem(F.col("part")), below.getItem(F.col("part") + 1), below.getItem(len(around) + 1)
-    holds = F.lit(False)
-    for q in quantiles:
-        place = (total - 1) * F.lit(float(q))
-        holds = holds | ((F.ceil(place) >= start) & (F.floor(place) < stop))
-    return parted.where(holds).groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")).withColumns({"start": start, "total": total})
-
-
-def exact_quantiles(df: DataFrame, column: str, quantiles: dict[str, float]) -> DataFrame:
-    """One row with the linearly interpolated quantile of each name; null without values.
-
-    Only the values near the quantiles are sorted, so no task holds the column."""
-    near = values_near_quantiles(df, column, list(quantiles.values()))
-    until = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = near.withColumn("until", until)
-
-    def at(rank):
-        return F.max(F.when((rank < F.col("until")) & (rank >= F.col("until") - F.col("n")), F.col("value")))
-
-    places = {name: (F.col("total") - 1) * F.lit(float(q)) for name, q in quantiles.items()}
-    found = ranked.agg(F.max("total").alias("total"), *[at(f(place)).alias(f"{name}_{end}") for name, place in places.items()
-                                                        for end, f in (("low", F.floor), ("high", F.ceil))])
-    return found.select(*[
-        F.when(F.col(f"{name}_low") == F.col(f"{name}_high"), F.col(f"{name}_low"))
-        .otherwise((F.ceil(place) - place) * F.col(f"{name}_low") + (place - F.floor(place)) * F.col(f"{name}_high")).alias(name)
-        for name, place in places.items()])
-
-
 def winsor_bounds(split_panel: DataFrame, q_low: float = 0.01, q_high: float = 0.99) -> DataFrame:
     """Exact linearly interpolated quantiles of training returns, pooled over
     tickers: one row (lo, hi)."""
-    return exact_quantiles(split_panel.where(F.col("split") == "train"), "returns", {"lo": q_low, "hi": q_high})
+    train = split_panel.where(F.col("split") == "train")
+    return train.agg(
+        F.percentile(F.col("returns"), F.lit(q_low)).alias("lo"),
+        F.percentile(F.col("returns"), F.lit(q_high)).alias("hi"),
+    )
 
 
 def winsor_bounds_approx(split_panel: DataFrame, q_low: float = 0.01, q_high: float = 0.99,
