@@ -50,6 +50,7 @@ def plain_phrases(docs, least, longest, top, same_percent):
 @pytest.mark.parametrize("same_percent", [100, 60])
 def test_phrases(spark, monkeypatch, same_percent):
     monkeypatch.setattr(phrases, "SLICE_KEYS", 200)
+    monkeypatch.setattr(phrases, "SLICE_WORDS", 9)
     draw = random.Random(5)
     words = ["new", "York", "city", "the", "of", "été", "漢字", "a\x00b", "x'y", "\x1c", "is"]
     odd = [(None, None), ("en", ""), ("en", " \t "), ("fr", ". , ;"), (None, "the the the the the the the"), ("en", "in the city of new york " * 30)]

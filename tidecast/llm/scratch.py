@@ -26,10 +26,16 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
+    def save(self, df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
+        """Write ``df`` and return the written table.
+
+        Spark reads up to 4,096 rows of a Parquet row group at once.  Where a row
+        holds megabytes, ``rows_at_once`` bounds the row groups."""
         path = self.path(name)
-        df.write.option("compression", "zstd").parquet(path)
+        writer = df.write.option("compression", "zstd")
+        if rows_at_once:
+            writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
