@@ -95,3 +95,16 @@ def test_clean_ignores_line_order_and_partitions(spark):
     a = C.clean_panel(quote_rows(spark, rows)).orderBy("ticker", "date").collect()
     b = C.clean_panel(quote_rows(spark, list(reversed(rows))).repartition(7)).orderBy("ticker", "date").collect()
     assert a == b
+
+
+def test_exact_quantiles_of_many_values_and_ties(spark):
+    import numpy as np
+
+    draw = np.random.default_rng(8)
+    spread = np.concatenate([draw.standard_t(2, 60_000), np.full(20_000, 0.25), [-1e300, 1e300, 5e-324, 0.0, -0.0]])
+    for values in (spread, draw.permutation(spread)[:7], np.arange(11.0), np.full(9, 2.0), np.array([3.0])):
+        frame = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(5)
+        shares = {"a": 0.0, "b": 0.01, "c": 0.5, "d": 0.99, "e": 1.0}
+        row = C.exact_quantiles(frame, "x", shares, accuracy=1_000).first()
+        assert np.allclose(list(row), np.quantile(values, list(shares.values())), rtol=1e-12, atol=0)
+    assert C.exact_quantiles(frame.limit(0), "x", {"a": 0.5}).first().a is None

@@ -3,7 +3,7 @@ its statistics, the chronological split and winsorizing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.panel import by_ticker
@@ -135,14 +135,41 @@ def split_by_date(panel: DataFrame, train_ratio: float = 0.8) -> DataFrame:
     return with_split(panel, date_cutoff(panel, train_ratio))
 
 
+def exact_quantiles(df: DataFrame, column: str, shares: dict[str, float], accuracy: int = 100_000) -> DataFrame:
+    """Exact linearly interpolated quantiles of a column in one row, named by ``shares``.
+
+    Sketches give a narrow range around each quantile.  Only values in these
+    ranges are then told apart, about 6 / ``accuracy`` of the rows each; all
+    others are just counted, so no task holds or sorts the column.  Nulls don't
+    count; without any value the result is null."""
+    x = F.col(column)
+    margin = 3.0 / accuracy
+    around = [min(1.0, max(0.0, q + side * margin)) for q in shares.values() for side in (-1, 1)]
+    sketch = df.agg(F.count(x).alias("n"), F.percentile_approx(x, around, accuracy).alias("edges")).select(F.struct("*")).scalar()
+    edge = [F.get(sketch.getField("edges"), F.lit(k)) for k in range(len(around))]
+    in_range = F.lit(False)
+    for low, high in zip(edge[::2], edge[1::2]):
+        in_range = in_range | x.between(low, high)
+    gap = sum((x > e).cast("int") for e in edge)
+    groups = df.where(x.isNotNull()).groupBy(F.when(in_range, x), F.when(~in_range, gap)).agg(
+        F.min(x).alias("low"), F.max(x).alias("high"), F.count(F.lit(1)).alias("n"))
+    ranked = groups.withColumn("end", F.sum("n").over(Window.orderBy("low").rowsBetween(Window.unboundedPreceding, 0)))
+    start, last = F.col("end") - F.col("n"), F.col("end") - 1
+    missed = F.raise_error(F.lit(f"exact_quantiles: the sketch of {column} missed a quantile")).cast("double")
+    at = lambda rank: F.max(F.when((start <= rank) & (rank <= last), F.when(
+        (F.col("low") == F.col("high")) | (rank == start), F.col("low")).when(rank == last, F.col("high")).otherwise(missed)))
+    picked = []
+    for name, q in shares.items():
+        place = (sketch.getField("n") - 1) * F.lit(float(q))
+        below, above = at(F.floor(place)), at(F.ceil(place))
+        picked.append((below + F.max(place - F.floor(place)) * (above - below)).alias(name))
+    return ranked.agg(*picked)
+
+
 def winsor_bounds(split_panel: DataFrame, q_low: float = 0.01, q_high: float = 0.99) -> DataFrame:
     """Exact linearly interpolated quantiles of training returns, pooled over
     tickers: one row (lo, hi)."""
-    train = split_panel.where(F.col("split") == "train")
-    return train.agg(
-        F.percentile(F.col("returns"), F.lit(q_low)).alias("lo"),
-        F.percentile(F.col("returns"), F.lit(q_high)).alias("hi"),
-    )
+    return exact_quantiles(split_panel.where(F.col("split") == "train"), "returns", {"lo": q_low, "hi": q_high})
 
 
 def winsor_bounds_approx(split_panel: DataFrame, q_low: float = 0.01, q_high: float = 0.99,
