@@ -44,3 +44,23 @@ def test_registration_keeps_versions_on_rerun(spark):
     assert [(r["model_name"], r["run_id"], r["version"]) for r in a] == [("fam-forecaster", "rc", 3)]
     assert a == b
     assert RJ.event_log(spark, root, "registry_register").read().count() == 3
+
+
+def test_weekly_release_moves_aliases_once(spark):
+    root = landed(spark)
+    runs = [("rn", "fam.other", T0, True, {}, {"run_date": "2025-02-01"}, {"overall_test_rmse": 0.05}),
+            ("rw", "fam.grid", T0, True, {}, {"run_date": "2025-02-01"}, {"overall_test_rmse": 0.3}),
+            ("rb", "new.grid", T0, True, {}, {"run_date": "2025-02-01"}, {}),
+            ("r2", "fam.grid", T0, True, {}, {"run_date": "2025-03-01"}, {"overall_test_rmse": 0.07})]
+    trained = spark.createDataFrame(runs, RUNS_SCHEMA)
+    for _ in range(2):
+        rows = {r[0]: tuple(r)[1:] for r in RJ.weekly_model_release_job(spark, root, "2025-02-01", trained).collect()}
+        assert rows == {"fam-forecaster": ("rn", 3, "promote", "rn", 3, "promote", "rn", 3),
+                        "new-forecaster": ("rb", 1, "promote", "rb", 1, "promote", "rb", 1)}
+        assert RJ.event_log(spark, root, RJ.SHARED).read().count() == 8
+    # The next cycle sees this one's versions; its run is worse, so only the candidate moves.
+    (row,) = RJ.weekly_model_release_job(spark, root, "2025-03-01", trained).collect()
+    assert tuple(row) == ("fam-forecaster", "r2", 4, "keep", "rn", 3, "noop", "rn", 3)
+    # The single steps can work on the same log.
+    aliases = {(r.model_name, r.alias): r.version for r in RJ.promote_aliases_job(spark, root, store=RJ.SHARED, changed_at=T0 + dt.timedelta(days=99)).collect()}
+    assert aliases["fam-forecaster", "candidate"] == 4 and aliases["fam-forecaster", "challenger"] == 3

@@ -69,6 +69,12 @@ def model_name_of(experiment: Column) -> Column:
     return F.concat(F.substring_index(experiment, ".", 1), F.lit("-forecaster"))
 
 
+def best_run_of_models(runs: DataFrame, run_date: str) -> DataFrame:
+    """(model_name, run_id): each model's best run of a day over all its experiments."""
+    by_model = runs.withColumn("experiment", model_name_of(F.col("experiment")))
+    return best_run(by_model, run_date).select(F.col("experiment").alias("model_name"), "run_id")
+
+
 def register_candidates(best: DataFrame, events: DataFrame) -> DataFrame:
     """Next version under the candidate alias for each experiment's best run."""
     latest = events.groupBy("model_name").agg(F.max("version").alias("_v"))
@@ -132,6 +138,32 @@ def promotion_events(decisions: DataFrame, target: str, changed_at) -> DataFrame
     )
 
 
+def release(events: DataFrame, runs: DataFrame, best: DataFrame, changed_at) -> tuple[DataFrame, DataFrame]:
+    """The alias moves of one registry cycle, and a row per model about it.
+
+    The runs in ``best`` become candidates, then challengers, then champions where
+    they are better; each stage sees the moves before it.  Other models keep
+    their aliases.  What a stage decides, a row per model, is checkpointed, so
+    that the next one doesn't decide it again."""
+    ts = F.lit(changed_at).cast("timestamp")
+    versions = events.groupBy("model_name").agg(F.max("version").alias("v"))
+    candidates = best.join(versions, "model_name", "left").select(
+        "model_name", F.lit("candidate").alias("alias"), "run_id", (F.coalesce("v", F.lit(0)) + 1).cast("int").alias("version"),
+        F.lit(None).cast("string").alias("bundle_uri"), ts.alias("changed_at")).checkpoint()
+    ours = events.join(best.select("model_name"), "model_name", "left_semi")
+    moves, report = candidates, candidates.select(
+        "model_name", F.col("run_id").alias("candidate_run_id"), F.col("version").alias("candidate_version"))
+    for source, target in (("candidate", "challenger"), ("challenger", "champion")):
+        decisions = promotion_decisions(ours.unionByName(number_events(moves, events)), runs, source, target).checkpoint()
+        moves = moves.unionByName(promotion_events(decisions, target, changed_at))
+        after = F.col("decision") == "promote"
+        report = report.join(decisions.select(
+            "model_name", F.col("decision").alias(f"{target}_decision"),
+            F.when(after, F.col("source_run_id")).otherwise(F.col("incumbent_run_id")).alias(f"{target}_run_id"),
+            F.when(after, F.col("source_version")).otherwise(F.col("incumbent_version")).alias(f"{target}_version")), "model_name", "left")
+    return moves, report
+
+
 def number_events(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Give new events ids above every existing id, in a stable order.
 

@@ -14,7 +14,7 @@ from tidecast.operators import drift as D
 from tidecast.operators import indicators as I
 from tidecast.plans.forecast_jobs import HOT_TICKER, score_panel, scored_supervised
 from tidecast.plans.panel_jobs import clean_panel_job
-from tidecast.plans.storage import job_folder
+from tidecast.plans.storage import state_folder
 
 MONITORED = I.feature_names(3, False) + ["target", "prediction"]
 SMALL_BASELINE_ROWS = 1000
@@ -119,7 +119,7 @@ def establish_drift_baseline_job(spark: SparkSession, root: str) -> DataFrame:
 
     A frozen baseline stays as it is.  The aggregates' range count is written
     last; a run that was stopped before it is done again from the start."""
-    folder = job_folder(spark, root, "drift_baseline")
+    folder = state_folder(spark, root, "drift_baseline")
     if _written(spark, f"{folder}/reduction/ranges"):
         return spark.read.parquet(f"{folder}/baseline")
     base, _ = scored_split(spark, root)
@@ -143,10 +143,10 @@ def refresh_drift_report_job(spark: SparkSession, root: str, backfill: int = 20)
     """Replace the metrics table with one row per latest current date,
     compared against the frozen baseline and its frozen aggregates."""
     base = establish_drift_baseline_job(spark, root)
-    reduced = D.BaselineReduction.load(spark, f"{job_folder(spark, root, 'drift_baseline')}/reduction")
+    reduced = D.BaselineReduction.load(spark, f"{state_folder(spark, root, 'drift_baseline')}/reduction")
     _, cur = scored_split(spark, root)
     report = D.drift_report(base, cur, MONITORED, backfill, reduced=reduced)
-    path = f"{job_folder(spark, root, 'drift_metrics')}/daily_metrics"
+    path = f"{state_folder(spark, root, 'drift_metrics')}/daily_metrics"
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -154,7 +154,7 @@ def refresh_drift_report_job(spark: SparkSession, root: str, backfill: int = 20)
 def metrics_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily metrics table as dashboards read it; refreshed first when it
     has not been written yet."""
-    path = f"{job_folder(spark, root, 'drift_metrics')}/daily_metrics"
+    path = f"{state_folder(spark, root, 'drift_metrics')}/daily_metrics"
     if _written(spark, path):
         return spark.read.parquet(path)
     return refresh_drift_report_job(spark, root)

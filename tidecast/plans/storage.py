@@ -55,18 +55,33 @@ def build_digest() -> str:
     return h.hexdigest()[:12]
 
 
-def job_folder(spark: SparkSession, data_root: str, job: str) -> str:
-    """A stable folder for one job over one data root and library build,
-    under the checkpoint folder.  The same job over the same data reuses its
-    folder, so reruns overwrite or merge into the same tables."""
+#: Raise it when a kept table changes its form; tables of the old form then start anew.
+STATE_FORMAT = 1
+
+
+def _job_folder(spark: SparkSession, data_root: str, job: str, kept: str) -> str:
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    key = f"{os.path.abspath(data_root)}|{build_digest()}"
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(f"{fs.makeQualified(path).toString()}|{kept}".encode()).hexdigest()[:12]
     return os.path.join(os.path.dirname(root.rstrip("/")), "tidecast-jobs", tag, job)
 
 
+def job_folder(spark: SparkSession, data_root: str, job: str) -> str:
+    """A folder for what one job derives from one data root, below the
+    checkpoint folder.  Each library build has its own, since a changed rule may
+    change the tables."""
+    return _job_folder(spark, data_root, job, build_digest())
+
+
+def state_folder(spark: SparkSession, data_root: str, job: str) -> str:
+    """A folder for what a job must remember: progress, answers, appended events,
+    recorded runs and frozen baselines.  It outlives changes of the library."""
+    return _job_folder(spark, data_root, job, f"format {STATE_FORMAT}")
+
+
 def write_by_ticker(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write a panel table clustered by ticker: rows hash-partitioned on ticker,
     sorted by (ticker, date) within each file, so a ticker's rows sit in one

@@ -1,63 +1,36 @@
-"""An append-only alias event log kept as Parquet files.
+"""An append-only alias event log: landed events and those that jobs add.
 
-The log is the landed event table plus the events this library appends in a
-store folder.  Appends never rewrite existing files.  A writer takes an
-exclusive lock file first (an atomic create on the cluster file system), so
-only one writer appends at a time and event ids stay unique.
+Added events lie in a :class:`VersionedTable`, so a batch is in the log as a
+whole or not at all, and event ids stay unique with any number of writers.
 """
 
 from __future__ import annotations
 
-import contextlib
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.sources.tables import ALIAS_EVENTS_SCHEMA
+from tidecast.sources.versioned_table import Snapshot, VersionedTable
 
 
 class EventLog:
     def __init__(self, spark: SparkSession, base: DataFrame, store_path: str):
-        self.spark = spark
         self.base = base.select(*ALIAS_EVENTS_SCHEMA.fieldNames())
-        self.store_path = store_path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.store_path)
-        return path.getFileSystem(conf), jvm
-
-    def appended(self) -> DataFrame:
-        fs, jvm = self._fs()
-        events = jvm.org.apache.hadoop.fs.Path(self.store_path + "/events")
-        if not fs.exists(events):
-            return self.spark.createDataFrame([], ALIAS_EVENTS_SCHEMA)
-        files = self.spark.read.parquet(self.store_path + "/events")
-        return files.select(*[files[f.name].cast(f.dataType).alias(f.name) for f in ALIAS_EVENTS_SCHEMA.fields])
-
-    def read(self) -> DataFrame:
-        """The whole log: landed events and appended ones."""
-        return self.base.unionByName(self.appended())
-
-    @contextlib.contextmanager
-    def lock(self):
-        """Hold the single-writer lock of this log for the duration of a block."""
-        fs, jvm = self._fs()
-        lock = jvm.org.apache.hadoop.fs.Path(self.store_path + "/_writer.lock")
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.store_path))
-        if not fs.createNewFile(lock):
-            raise RuntimeError(f"another writer holds {self.store_path}/_writer.lock")
-        try:
-            yield
-        finally:
-            fs.delete(lock, False)
-
-    def append(self, events: DataFrame) -> None:
-        """Append events as new files; existing files are never touched.
-
-        Each append writes into a fresh sub-folder and becomes visible only
-        when Spark's commit finishes, so a writer stopped half-way leaves no
-        partial batch in the log."""
-        batch = f"{self.store_path}/events/batch={uuid.uuid4().hex}"
-        events.select(*ALIAS_EVENTS_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(batch)
+        self.added = VersionedTable(spark, store_path, ALIAS_EVENTS_SCHEMA)
+
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The whole log."""
+        return self.base.unionByName(self.added.read(snapshot))
+
+    def append(self, decide: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the events that ``decide`` derives from the log.  It is asked again
+        if another writer added events in the meantime."""
+        def write(seen: Snapshot) -> dict[str, str]:
+            events = decide(self.read(seen)).select(*ALIAS_EVENTS_SCHEMA.fieldNames()).coalesce(1).persist()
+            try:
+                return {} if events.isEmpty() else self.added.write(events)
+            finally:
+                events.unpersist()
+
+        self.added.change(write)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.plans.storage import checkpoint_root, job_folder
+from tidecast.plans.storage import checkpoint_root, state_folder
 from tidecast.sources.keyed_table import KeyedPanel
 from tidecast.sources.tables import QUOTES_SCHEMA, stream_source, table_path
 
@@ -39,4 +39,4 @@ def stream_quotes_to_panel(spark: SparkSession, source: str, folder: str) -> Dat
 
 def stream_quotes_to_panel_job(spark: SparkSession, root: str) -> DataFrame:
     """The quote panel kept current from the landed quotes read as a stream."""
-    return stream_quotes_to_panel(spark, table_path(root, "quotes"), job_folder(spark, root, "quote_stream"))
+    return stream_quotes_to_panel(spark, table_path(root, "quotes"), state_folder(spark, root, "quote_stream"))

@@ -9,7 +9,7 @@ from tidecast.ml.linear_chain import fixed_chain
 from tidecast.operators import registry as R
 from tidecast.operators import serving as SV
 from tidecast.plans.panel_jobs import clean_panel_job
-from tidecast.plans.storage import checkpoint_root, job_folder
+from tidecast.plans.storage import checkpoint_root, state_folder
 from tidecast.sources.requests import parse_requests
 from tidecast.sources.tables import REQUESTS_SCHEMA, read_table, stream_source, table_path
 
@@ -51,7 +51,7 @@ def stream_forecast_requests_job(spark: SparkSession, root: str, env: str = "pro
                                  model_name: str | None = None) -> DataFrame:
     """Serve the landed requests read as a stream; every request id answered once."""
     checkpoint_root(spark)
-    folder = job_folder(spark, root, "request_stream")
+    folder = state_folder(spark, root, "request_stream")
     clean = clean_panel_job(spark, root)
     query = start_request_stream(
         spark, table_path(root, "forecast_requests"), f"{folder}/responses", f"{folder}/progress",
