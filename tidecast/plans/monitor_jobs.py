@@ -8,14 +8,21 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.dates import utc_day
 from tidecast.ml.linear_chain import fixed_chain
 from tidecast.operators import clean as C
 from tidecast.operators import drift as D
 from tidecast.operators import indicators as I
 from tidecast.plans.forecast_jobs import HOT_TICKER, score_panel, scored_supervised
 from tidecast.plans.panel_jobs import clean_panel_job
-from tidecast.plans.storage import state_folder
-
+from tidecast.plans.storage import files_fingerprint, job_folder, shared_by_ticker, state_folder
+from tidecast.sources.tables import D as D8
+from tidecast.sources.tables import I as INT
+from tidecast.sources.tables import T, schema, table_path
+from tidecast.sources.versioned_table import Snapshot, VersionedTable
+
+METRICS_SCHEMA = schema(("timestamp", T), ("num_tickers", INT), ("prediction_drift", D8), ("num_drifted_columns", INT),
+                        ("share_missing_values", D8))
 MONITORED = I.feature_names(3, False) + ["target", "prediction"]
 SMALL_BASELINE_ROWS = 1000
 
@@ -23,12 +30,14 @@ SMALL_BASELINE_ROWS = 1000
 def scored_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(baseline, current): score_panel rows on or before the date cutoff,
     and after it."""
-    clean = clean_panel_job(spark, root)
-    cutoff = C.date_cutoff(clean)
-    scored = C.with_split(score_panel(scored_supervised(spark, root, 1)), cutoff)
-    # Every drift statistic reads this table several times: materialise it
-    # once in the shared checkpoint folder instead of re-deriving features.
-    scored = scored.checkpoint(eager=True)
+    def build() -> DataFrame:
+        cutoff = C.date_cutoff(clean_panel_job(spark, root))
+        return C.with_split(score_panel(scored_supervised(spark, root, 1)), cutoff)
+
+    # All drift jobs read this table, most of them several times: it is written
+    # once per landed quotes version.
+    version = files_fingerprint(spark, table_path(root, "quotes"))
+    scored = shared_by_ticker(spark, job_folder(spark, root, f"scored_panel/{version}"), build)
     return (scored.where(F.col("split") == "train").drop("split"),
             scored.where(F.col("split") == "test").drop("split"))
 
@@ -151,6 +160,36 @@ def refresh_drift_report_job(spark: SparkSession, root: str, backfill: int = 20)
     return spark.read.parquet(path)
 
 
+def kept_metrics(spark: SparkSession, root: str, store: str = "kept") -> VersionedTable:
+    """Daily metrics that only grow: one part of the table for each appended run."""
+    return VersionedTable(spark, f"{state_folder(spark, root, 'drift_metrics')}/{store}", METRICS_SCHEMA)
+
+
+def append_missing_days_job(spark: SparkSession, root: str, backfill: int = 20, store: str = "kept") -> DataFrame:
+    """Compute and append the metrics of those of the latest ``backfill`` days that
+    the kept table lacks; rows that it has stay as they are.
+
+    Returns the whole table; ``added`` marks the rows of this run.  A run that is
+    stopped appends nothing, and the next one does its work."""
+    base = establish_drift_baseline_job(spark, root)
+    reduced = D.BaselineReduction.load(spark, f"{state_folder(spark, root, 'drift_baseline')}/reduction")
+    _, current = scored_split(spark, root)
+    latest = [r[0] for r in current.select("date").distinct().orderBy(F.desc("date")).limit(backfill).collect()]
+    table = kept_metrics(spark, root, store)
+    added = []
+
+    def write(seen: Snapshot) -> dict[str, str]:
+        known = {r[0] for r in table.read(seen).select(utc_day("timestamp")).collect()}
+        added[:] = [day for day in latest if day not in known]
+        if not added:
+            return {}
+        report = D.drift_report(base, current.where(F.col("date").isin(added)), MONITORED, len(added), reduced=reduced)
+        return table.write(report.coalesce(1))
+
+    rows = table.read(table.change(write))
+    return rows.withColumn("added", utc_day("timestamp").isin(added) if added else F.lit(False))
+
+
 def metrics_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily metrics table as dashboards read it; refreshed first when it
     has not been written yet."""

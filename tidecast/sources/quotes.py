@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidecast.functions.dates import parse_instant, parse_trade_date, utc_day
 from tidecast.sources.tables import QUOTES_SCHEMA
@@ -183,3 +186,40 @@ def flatten_wide_quotes(wide: DataFrame, key: str = "trade_date") -> DataFrame:
         .where(F.col(field).isNotNull())
         .select("ticker", key, field)
     )
+
+
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+MISFIT = "_misfit"
+
+
+def read_csv_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Quote lines of one vendor's CSV files, with ``_misfit`` holding the text of
+    a line whose fields don't fit their declared types.
+
+    Columns are found by the header's names, in any order; those that the feed
+    lacks are null, as is empty text.  Fields may hold line breaks, so a file is
+    read by one task: large feeds should land as many files."""
+    kinds = {f.name: f.dataType for f in QUOTES_SCHEMA.fields}
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    declared = StructType([StructField(c, StringType()) for c in [*header, MISFIT]])
+    lines = spark.read.options(**CSV_OPTIONS, multiLine=True, columnPruning=False, columnNameOfCorruptRecord=MISFIT).schema(declared).csv(path)
+    text = {c: F.nullif(F.col(c), F.lit("")) if c in header else F.lit(None).cast("string") for c in kinds}
+    typed = {c: text[c] if kind == StringType() else text[c].try_cast(kind) for c, kind in kinds.items()}
+    fits = reduce(Column.__and__, [text[c].isNull() | typed[c].isNotNull() for c in kinds])
+    line = F.coalesce(MISFIT, F.when(~fits, F.to_csv(F.struct(*header))))
+    return lines.select(*[column.alias(c) for c, column in typed.items()], line.alias(MISFIT))
+
+
+def load_csv_quotes(spark: SparkSession, paths: list[str], quarantine: str) -> DataFrame:
+    """Typed rows of several CSV feeds, one per distinct seq with a readable date.
+
+    Lines with another date, and those whose fields don't fit, are written below
+    ``quarantine``."""
+    lines = reduce(DataFrame.unionByName, [read_csv_quotes(spark, path) for path in paths])
+    lines.where(F.col(MISFIT).isNotNull()).select("seq", F.col(MISFIT).alias("line")).write.mode("append").parquet(f"{quarantine}/misfits")
+    fitting = landed_lines(lines.where(F.col(MISFIT).isNull()).drop(MISFIT))
+    quarantined_dates(fitting).write.mode("append").parquet(f"{quarantine}/bad_dates")
+    typed = fitting.withColumns({"date": parse_trade_date("date"), **{c: nan_to_null(c) for c in PRICE_COLUMNS}})
+    return typed.where(F.col("date").isNotNull()).withColumnRenamed("date", "trade_date")

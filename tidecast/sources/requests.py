@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidecast.functions.dates import parse_trade_date
+from tidecast.sources.tables import REQUESTS_SCHEMA
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -55,3 +57,19 @@ def explode_request_series(parsed: DataFrame) -> DataFrame:
         "request_id", "ticker", (F.col("pos") + 1).cast("int").alias("pos"),
         parse_trade_date(F.col("col.d")).alias("date"), F.col("col.c").alias("close"),
     )
+
+
+def load_json_requests(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Requests from JSON files, one object a line, plain or gzip-compressed.
+
+    One row per request_id with the defaults of :func:`parse_requests`; a series
+    without both arrays is null.  Lines that aren't objects of the declared form
+    with a request_id are written to ``quarantine`` with their text."""
+    declared = StructType([*REQUESTS_SCHEMA.fields, StructField("misfit", StringType())])
+    read = F.from_json("value", declared, {"columnNameOfCorruptRecord": "misfit"})
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("document"), read.alias("r")).select("document", "r.*")
+    fits = F.col("misfit").isNull() & F.col("request_id").isNotNull()
+    lines.where(~fits).select("document").write.mode("append").parquet(quarantine)
+    whole = F.col("series.date").isNotNull() | F.col("series.close").isNotNull()
+    requests = lines.where(fits).drop("document", "misfit")
+    return parse_requests(requests.withColumn("series", F.when(whole, F.col("series")))).drop("n_dates", "n_closes")

@@ -17,11 +17,13 @@ RESPONSE_COLUMNS = ("request_id", "status", "model_run_id", "step", "date", "ret
 
 
 def _answered_before(spark: SparkSession, store: str, epoch: int) -> DataFrame:
-    try:
-        done = spark.read.parquet(store)
-    except Exception:
+    """Ids answered by earlier batches.  Only a missing store means none: any
+    other fault has to stop the batch, or its answers would repeat."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], "request_id string")
-    return done.where(F.col("epoch") < epoch).select("request_id").distinct()
+    answers = spark.read.schema("request_id string, epoch long").parquet(store)
+    return answers.where(F.col("epoch") < epoch).select("request_id").distinct()
 
 
 def start_request_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
