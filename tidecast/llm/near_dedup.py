@@ -6,15 +6,18 @@ candidates.  The samples are also folded into a small parity bitmap, whose
 exclusive-or population count tells high similarities apart precisely, so only
 promising pairs are compared on their full sets.
 
-A bucket of m sets is not turned into its m * m pairs.  Each round every set
-offers its most similar sets outside its component, and pairs that pass merge
-components.  A second round, which offers all, follows only where a set had
-more promising partners than it could offer.
+A bucket of m sets is not turned into its m * m pairs.  First every set meets
+the smallest one of each of its buckets.  Buckets that still hold several
+components are then cut into tiles of bounded size.  Tasks name the sets of a
+tile whose sketches promise a link between components, and compare those on
+their full shingles where they lie; only links that join two components leave
+the task, fewer than the tile has sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,12 @@ from tidecast.llm.textbytes import BASE, U64, batches_of_words, mix
 
 BANDS, ROWS = 24, 4
 SKETCH_BITS = 512
-MARGIN = 0.15     # three standard deviations of the sketch's estimate
-TILE = 2048       # sets of one bucket that are compared at once
-OFFERS = (16, None)  # partners that a set offers in each round; at last all
+MARGIN = 0.2            # over four standard deviations of the sketch's estimate
+TILE_SETS = 2048        # sets of one bucket that are compared at once,
+TILE_SHINGLES = 1 << 22  # and about how many shingles they hold together
+TILED = "key long, band int, part long, id long, comp long, n_shingles long, bands array<long>, sketch binary"
+TILED_ARROW = pa.schema([("key", pa.int64()), ("band", pa.int32()), ("part", pa.int64()), ("id", pa.int64()), ("comp", pa.int64()),
+                         ("n_shingles", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
 SAMPLES = mix(np.arange(1, BANDS * ROWS + 1, dtype=U64)) | U64(1)
 
 
@@ -87,34 +93,74 @@ def similarity(differing_bits: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS * np.log1p(-share) / (4 * len(SAMPLES))
 
 
-def _offers(least: float, most: int | None):
-    """The ``most`` best pairs of every set in each tile of a bucket, and whether the set had more."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def offer(ids, comps, sketches):
-            ids, comps = np.array(ids), np.array(comps)
-            bits = np.frombuffer(b"".join(sketches), U64).reshape(len(ids), -1)
-            pairs = [np.zeros((3, 0), np.int64)]
-            for k in range(len(ids)):
-                near = similarity(np.bitwise_count(bits ^ bits[k]).sum(axis=1))
-                near[comps == comps[k]] = -1
-                good = np.flatnonzero(near >= least)
-                best = good[np.argsort(-near[good], kind="stable")[:most]]
-                more = np.full(len(best), len(best) < len(good))
-                pairs.append(np.stack([np.minimum(ids[k], ids[best]), np.maximum(ids[k], ids[best]), more]))
-            a, b, more = np.concatenate(pairs, axis=1)
-            return pa.record_batch([pa.array(a), pa.array(b), pa.array(more > 0)], ["a", "b", "more"])
-
-        key, held = None, ([], [], [])
+def _tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, list[dict]]]:
+    """The rows of each tile; texts, where there are any, become their shingle sets."""
+    def rows():
         for batch in batches:
-            for tile, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "comp", "sketch"))):
-                if tile != key and held[0]:
-                    yield offer(*held)
-                    held = ([], [], [])
-                key = tile
-                for column, value in zip(held, row):
-                    column.append(value)
-        if held[0]:
-            yield offer(*held)
+            names = [name for name in batch.schema.names if name != "text"]
+            sets = shingle_sets(batch.column("text"), width) if "text" in batch.schema.names else [None] * batch.num_rows
+            for shingles, row in zip(sets, batch.select(names).to_pylist()):
+                yield row | {"set": shingles}
+    return ((key, list(held)) for key, held in groupby(rows(), lambda row: row["key"]))
+
+
+class Tile:
+    """Sets of one bucket, and which of their pairs may link two components."""
+
+    def __init__(self, rows: list[dict], percent: int) -> None:
+        self.ids, self.comps, self.sizes, self.parts = (
+            np.array([row[name] for row in rows], np.int64) for name in ("id", "comp", "n_shingles", "part"))
+        self.bits = np.frombuffer(b"".join(row["sketch"] for row in rows), U64).reshape(len(rows), -1)
+        # Sets that share an earlier band meet in that band's bucket.
+        self.earlier = np.array([row["bands"][:rows[0]["band"]] for row in rows], np.int64).reshape(len(rows), -1)
+        self.across = (self.parts != self.parts[0]).any()  # parts meet themselves in a tile of their own
+        self.percent = percent
+
+    def partners(self, k: int) -> np.ndarray:
+        """Later sets that the k-th may be linked with, outside its component."""
+        sizes = self.sizes[k + 1:]
+        good = (self.comps[k + 1:] != self.comps[k]) & (
+            100 * np.minimum(sizes, self.sizes[k]) >= self.percent * np.maximum(sizes, self.sizes[k]))
+        if self.across:
+            good &= self.parts[k + 1:] != self.parts[k]
+        at = k + 1 + np.flatnonzero(good)
+        at = at[similarity(np.bitwise_count(self.bits[at] ^ self.bits[k]).sum(axis=1)) >= self.percent / 100 - MARGIN]
+        return at[~(self.earlier[at] == self.earlier[k]).any(axis=1)]
+
+
+def _promising(width: int, percent: int):
+    """The sets of each tile that have a partner in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _tiles(batches, width):
+            tile, wanted = Tile(rows, percent), np.zeros(len(rows), bool)
+            for k in range(len(rows)):
+                at = tile.partners(k)
+                wanted[at] = True
+                wanted[k] |= len(at) > 0
+            yield pa.RecordBatch.from_pylist([rows[k] for k in np.flatnonzero(wanted)], TILED_ARROW)
+    return run
+
+
+def _joins(width: int, percent: int):
+    """Links of each tile that join two components, confirmed on the full sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        np.seterr(over="ignore")
+        for _, rows in _tiles(batches, width):
+            tile, links = Tile(rows, percent), []
+            ends = np.cumsum([len(row["set"]) for row in rows])
+            distinct, numbers = np.unique(np.concatenate([row.pop("set") for row in rows]), return_inverse=True)
+            sets, own = np.split(numbers, ends[:-1]), np.zeros(len(distinct), bool)
+            for k in range(len(rows)):
+                own[sets[k]] = True
+                for j in tile.partners(k):
+                    if tile.comps[j] != tile.comps[k]:
+                        common = np.count_nonzero(own[sets[j]])
+                        if 100 * common >= percent * (len(sets[k]) + len(sets[j]) - common):
+                            links.append((tile.ids[k], tile.ids[j]))
+                            tile.comps[tile.comps == tile.comps[j]] = tile.comps[k]
+                own[sets[k]] = False
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
     return run
 
 
@@ -141,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     words, or null, has none and is linked with nothing.  Rows that repeat a
     doc_id count as one document with the first text in order; a null doc_id
     stands alone.  A pair of exactly 75 per cent is found with a probability
-    above 0.998, likelier the more alike it is, and surely if the sets are equal.
+    above 0.999, likelier the more alike it is, and surely if the sets are equal.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
@@ -150,44 +196,37 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         _signatures(width), "doc_id long, n_shingles long, print long, bands array<long>, sketch binary"), "signatures")
     known = signed.filter("doc_id is not null and n_shingles > 0")
     same = known.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("id"))
-    sets = scratch.save(known.join(same, ["print", "n_shingles"]).filter("doc_id = id").select("id", "bands", "sketch").dropDuplicates(["id"]), "sets")
+    sets = scratch.save(known.join(same, ["print", "n_shingles"]).filter("doc_id = id")
+                        .select("id", "n_shingles", "bands", "sketch").dropDuplicates(["id"]), "sets")
 
     # Only buckets with two sets or more go on.
-    banded = sets.select("id", F.posexplode("bands").alias("band", "key")).select("id", F.xxhash64("band", "key").alias("key"))
-    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).filter("n > 1")
-    members = scratch.save(banded.join(shared, "key"), "members")
+    banded = sets.select("id", "n_shingles", F.posexplode("bands").alias("band", "key")).select(
+        "id", "n_shingles", "band", F.xxhash64("band", "key").alias("key"))
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("hub")).filter("n > 1")
+    members = scratch.save(banded.drop("n_shingles").join(shared, "key"), "members")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     bodies = scratch.save(texts.join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
 
-    def verify(pairs: DataFrame, name: str) -> DataFrame:
-        both = (pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
-                .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y"))
-        return scratch.save(both.mapInArrow(_compare(width, percent), "a long, b long, linked boolean"), name)
-
     # First every set meets the smallest of its buckets: enough for most groups.
-    tested = verify(members.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "links-0")
-    found = connected_components(tested.filter("linked").select("a", "b"), scratch, "merged-0")
-    for step, most in enumerate(OFFERS, 1):
-        labelled = members.select("key", "id", "n").join(found, "id", "left").select(
-            "key", "id", "n", F.coalesce("component", "id").alias("comp"))
-        open_keys = labelled.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low != high").select("key")
-        rows = labelled.join(open_keys, "key").join(sets.select("id", "sketch"), "id")
-        # A large bucket is compared tile by tile: each row goes to the tiles that pair its part with another.
-        parts = F.ceil(F.col("n") / (TILE // 2))
-        own = F.pmod(F.xxhash64("id"), parts)
-        others = F.when(parts == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1).cast("array<int>"))
-        tiled = rows.withColumn("other", F.explode(others)).select(
-            F.xxhash64("key", F.least(own, F.col("other")), F.greatest(own, F.col("other"))).alias("key"), "id", "comp", "sketch")
-        offers = tiled.repartition("key").sortWithinPartitions("key").mapInArrow(
-            _offers(percent / 100 - MARGIN, most), "a long, b long, more boolean").groupBy("a", "b").agg(F.bool_or("more").alias("more"))
-        offers = scratch.save(offers, f"offers-{step}")
-        links = verify(offers.select("a", "b").join(tested, ["a", "b"], "left_anti"), f"links-{step}")
-        merged = links.filter("linked").select("a", "b")
-        if not merged.isEmpty():
-            found = connected_components(merged.union(found.select("id", "component")), scratch, f"merged-{step}")
-        if offers.filter("more").isEmpty():
-            break
-        tested = tested.union(links)
+    pairs = members.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    both = (pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
+            .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y"))
+    tested = scratch.save(both.mapInArrow(_compare(width, percent), "a long, b long, linked boolean"), "links")
+    found = connected_components(tested.filter("linked").select("a", "b"), scratch, "merged")
+
+    # Buckets that hold several components are compared tile by tile: each set goes to the tiles that pair its part with another.
+    labelled = members.join(found, "id", "left").withColumn("comp", F.coalesce("component", "id"))
+    open_keys = labelled.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).filter("low != high").select("key")
+    parts = F.ceil(F.greatest(F.col("n") / (TILE_SETS // 2), F.col("weight") / (TILE_SHINGLES // 2)))
+    tiled = (labelled.join(open_keys, "key").join(sets, "id").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+             .withColumn("key", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
+             .select("key", "band", "part", "id", "comp", "n_shingles", "bands", "sketch"))
+    promising = scratch.save(tiled.repartition("key").sortWithinPartitions("key").mapInArrow(_promising(width, percent), TILED), "promising")
+    whole = promising.join(bodies, promising.id == bodies.doc_id).drop("doc_id").repartition("key").sortWithinPartitions("key")
+    joins = scratch.save(whole.mapInArrow(_joins(width, percent), "a long, b long"), "joins")
+    if not joins.isEmpty():
+        found = connected_components(joins.union(found.select("id", "component")), scratch, "joined")
     groups = same.join(found, "id", "left").select("print", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("print"))
     result = signed.withColumn("print", own).join(groups, ["print", "n_shingles"], "left")
