@@ -23,6 +23,7 @@ from tidecast.llm.scratch import Scratch, read
 SLICE_BITS = 1 << 18
 MAX_FILTER_BITS = 1 << 28
 BITS_PER_DOCUMENT = 128
+COMMON_KEYS = 1024
 SUSPECT = "doc_id {id}, text_key long, hi long, lo long, lines array<int>"
 
 
@@ -138,22 +139,28 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     suspects = scratch.save(keyed.withColumn("text_key", F.xxhash64("text"))
                             .mapInArrow(_suspects(shared, bits, min_chars), SUSPECT.format(id=kind)), "suspects")
     per_doc = suspects.groupBy("hi", "lo", "doc_id").agg(F.min(F.struct("text_key", F.element_at("lines", 1).alias("line"))).alias("at"))
-    repeated = per_doc.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).filter(F.col("n") >= min_docs)
-    lost = suspects.join(repeated, ["hi", "lo"])
+    repeated = scratch.save(per_doc.groupBy("hi", "lo").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).filter(F.col("n") >= min_docs), "repeated")
+    # Lines so common that they would fill a task stay where they are; by their share of the suspects there are at most COMMON_KEYS.
+    is_common = F.col("n") * COMMON_KEYS >= suspects.count()
+    common = F.broadcast(repeated.filter(is_common))
+    others = suspects.join(common, ["hi", "lo"], "left_anti").join(repeated.filter(~is_common), ["hi", "lo"])
+    lost = suspects.join(common, ["hi", "lo"]).unionByName(others)
     if keep_first:
         is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.at.text_key"))
         lost = lost.withColumn("lines", F.when(is_first, F.slice("lines", 2, F.size("lines"))).otherwise(F.col("lines")))
     drops = lost.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_drop"))
-    text = F.coalesce("text", F.lit(""))
-    joined = docs.join(drops.hint("shuffle_hash"), docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
+    # Columns are taken from their table, as ``docs`` may have some of these names.
+    text, drop = F.coalesce(docs["text"], F.lit("")), drops["_drop"]
+    joined = docs.join(drops.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(drops["_id"]) & (F.xxhash64(text) == drops["_key"]), "left")
     lines = F.split(text, "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_drop", i)), "\n")
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(drop, i)), "\n")
     return joined.withColumns({
         "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long"),
-        "text": F.when(F.col("_drop").isNull(), text).otherwise(kept),
-    }).drop("_id", "_key", "_drop")
+        "n_dropped": F.coalesce(F.size(drop), F.lit(0)).cast("long"),
+        "text": F.when(drop.isNull(), text).otherwise(kept),
+    }).drop(drops["_id"], drops["_key"], drop)
 
 
 def shared_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ the number of sources has no bound.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ def word_count(text: Column) -> Column:
 
 def fit_weights(cells: DataFrame, evenness: dict[str, float], scratch: Scratch, tolerance: float = 0.001, most_rounds: int = 50) -> DataFrame:
     """``cells`` (dimensions, tokens) with ``weight``, whose share of every value
-    of every dimension is within ``tolerance`` of its target.
+    of every dimension is within ``tolerance`` of its target.  Targets may
+    contradict each other, as for a source that is alone in its language: then
+    the last round's weights are returned and a warning says how far they are off.
 
     Tables of cells get as many partitions as their rows need, however many the
     documents have, so that a round on few cells takes few tasks."""
@@ -59,6 +63,8 @@ def fit_weights(cells: DataFrame, evenness: dict[str, float], scratch: Scratch,
         cells = cells.drop(*[f"by_{dim}" for dim in targets])
         if worst is None or worst <= tolerance:
             break
+    else:
+        logging.getLogger(__name__).warning("Targets can't all be met together: after %d rounds a share is still off by a factor of %.3f", most_rounds, 1 + worst)
     return cells
 
 
