@@ -24,7 +24,18 @@ LEAST_QUALITY = 0.5
 def _only(docs: DataFrame, verdicts: DataFrame, condition) -> DataFrame:
     """The documents whose verdict meets the condition, with their own columns."""
     keep = verdicts.filter(condition).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(keep.hint("shuffle_hash"), docs.doc_id.eqNullSafe(F.col("_id")), "left_semi")
+    return docs.join(keep.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(keep["_id"]), "left_semi")
+
+
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns that an operator uses, and the rest in one struct that it can't mistake for its own."""
+    used = [c for c in used if c in docs.columns]
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("others"))
+
+
+def _together(out: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return out.select([F.col(c) if c in used else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +48,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     The first document with such a line keeps it, so that a text with many
     copies stays in the corpus once."""
-    deduped = drop_repeated_lines(docs, keep_first=True).select(docs.columns)
+    used = "doc_id", "text"
+    deduped = _together(drop_repeated_lines(_apart(docs, *used), keep_first=True), docs, *used)
     return deduped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else deduped
 
 
@@ -48,8 +60,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """As many tokens, spread over sources, languages and topics as wanted: rare documents repeat."""
-    repeated = mix_documents(docs).filter("kept").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    used = "doc_id", "text", "source", "lang", "topic"
+    repeated = mix_documents(_apart(docs, *used)).filter("kept").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return _together(repeated, docs, *used)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
