@@ -55,3 +55,21 @@ def test_page_text(spark):
     assert out[3] == "Title 3\nFirst & bold text 3\nSecond line"
     assert out[90] == out[91] == ""
     assert out[105] == "Only here 5"
+
+
+def test_article_among_other_parts():
+    text = page_text.main_text
+    assert text('<p title="a>b">x</p>') == "x"
+    assert text('<article><table class="market-share"><tr><td>1</td></tr></table><section id="related work">w</section></article>') == "1\nw"
+    assert text("<article>Teaser</article><article><p>The long text of the article</p></article>") == "The long text of the article"
+    assert text('<article>Text<ul class="reader-posts"><li>Nice</li></ul><article class="comment">A comment longer than the text</article></article>') == "Text"
+    assert text("<div>" * 20_000 + "deep") == "deep"
+
+
+def test_template_tells_the_article_from_other_varying_text(spark):
+    page = """<html><body><div class="top"><span>Pages {0} to {1}</span></div><div class="text"><h1>Title {0}</h1><p>Sentence {0} of a text, which goes on.</p>
+<p>It ends with {1}.</p></div><div class="more"><i>Other story {1}</i></div></body></html>"""
+    rows = [(i, "http://plain.example/a", page.format(i, i + 1)) for i in range(12)] + [(50, "http://small.example/a", page.format(50, 51))]
+    out = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(out[i] == f"Title {i}\nSentence {i} of a text, which goes on.\nIt ends with {i + 1}." for i in range(12))
+    assert out[50].startswith("Pages 50 to 51\nTitle 50")  # one page alone has no template

@@ -2,11 +2,11 @@
 
 Tokens of a page are its tags and the texts between them.  Pages made from one
 template repeat its tokens in the same numbers: tokens of a host that share
-their vector of occurrences over its pages form an equivalence class.  A class
-is valid if its tokens stand once on each of its pages and every opening tag in
-it has its closing tag there too; valid classes nest into the host's template.
-What the template fixes, like notices, is left out, and of the slots it leaves
-open the article's is extracted.
+their vector of occurrences over its pages form an equivalence class.  Classes
+whose tokens stand once on nearly every page are the host's template.  On a
+page its tags nest as elements; one that is closed again is a valid slot.  The
+article lies in the innermost slot that holds most of the text that the
+template leaves open, and structure refines it from there.
 
 A vector is kept as the sum of one random number per page and occurrence, so
 hosts of any size are counted with partial sums.
@@ -26,22 +26,31 @@ from pyspark.sql import functions as F
 from tidecast.llm.scratch import Scratch, read
 
 LEAST_PAGES = 10
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)|<[/!?a-z][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)|<[/!?a-z](?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+(?:>|\Z)|[^<]+|<""", re.S | re.I)
 TAG = re.compile(r"</?([a-z][a-z0-9]*)", re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"\s(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 
 #: Elements that never hold article text.
 ASIDE_TAGS = frozenset("head title nav header footer aside form button menu dialog".split())
-#: Words in a class, id or role that mark such parts.
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|nav\w*|menu|breadcrumbs?|"
-                         r"sidebar|side|footer|header|masthead|comments?|replies|disqus|related|share|social|newsletter|subscribe|login|search)(?:$|[\s_-])", re.I)
+#: Classes, ids and roles that mark such parts, whole or with a word before or after them.
+ASIDE_NAMES = re.compile(r"""(?:.*[_-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|
+    footer|header|masthead|comments?|replies|disqus|newsletter|subscribe)(?:[_-].*)?|
+    (?:readers?|users?|visitors?)[_-](?:posts?|letters|opinions|reactions|responses)|
+    (?:.*[_-])?notices?|(?:related|share|social|side|search|login)(?:[_-](?:articles?|bar|box|buttons?|column|form|icons?|links?|list|media|posts?|stories|widget))?""",
+                         re.I | re.X)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main
                       ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _names(tag: str) -> list[str]:
+    """Classes, id and role of a tag; an id with spaces is one name."""
+    found = [(kind.lower(), "".join(values)) for kind, *values in NAMED.findall(tag)]
+    return [name for kind, value in found for name in (value.split() if kind == "class" else ["\xa0".join(value.split())]) if name]
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """(kind, name, key) of each tag and text: kind is open, close or text; for
     tags the key is the name with its class, id and role."""
@@ -53,7 +62,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             if token[1] == "/":
                 yield "close", name, name
             else:
-                yield "open", name, " ".join([name, *("".join(x) for x in NAMED.findall(token))])
+                yield "open", name, " ".join([name, *_names(token)])
         elif not match[1] and (token[0] != "<" or token == "<"):
             yield "text", token, token
 
@@ -100,50 +109,94 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
+class Element:
+    """An element of a page, or the page itself."""
+
+    def __init__(self, name: str = "", names: list[str] = (), fixed: bool = False, parent: Element | None = None) -> None:
+        self.name, self.fixed, self.parent = name, fixed, parent
+        self.closed, self.size, self.titled = False, 0, name == "h1"
+        self.whole = name in ("article", "main")
+        self.in_article = self.whole or bool(parent and parent.in_article)
+        self.named_aside = name not in ("html", "body") and any(ASIDE_NAMES.fullmatch(n) for n in names)
+        # A header inside the article holds its title.
+        self.side = self.named_aside or name in ASIDE_TAGS and not (name == "header" and self.in_article)
+        self.aside = not self.whole and (self.side or bool(parent and parent.aside))
+
+    def path(self) -> Iterator[Element]:
+        """The element and those around it, from the inside."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.parent
+
+
+def _article(page: Element, elements: list[Element]) -> Element:
+    """The element that holds the article; sizes count the open text outside side parts."""
+    slots = [e for e in elements if e.fixed and e.closed and 2 * e.size > page.size]
+    if slots:
+        slot = slots[-1]  # two that hold most of the text lie in each other, the inner one later
+        around = next((e for e in slot.path() if e.name == "article" and not e.side), None)
+        if around:
+            return around
+    else:
+        slot = page
+    for name in ("article", "main"):
+        inside = [e for e in elements if e.name == name and not e.parent.aside]
+        if inside:
+            return max(inside, key=lambda e: (not e.named_aside, e.size))
+    if slot.parent and slot.parent.titled and not slot.titled and slot.parent.name not in ("", "html", "body"):
+        return slot.parent
+    return slot
+
+
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one per line.
 
-    The article is the ``article`` or ``main`` element, where the page has one;
-    its text stays whole even where other pages repeat it.  Else it is all that
-    the template and the side parts leave.  Unclosed elements end with the one
-    around them.
+    The template's slots tell where the article lies; an ``article`` or ``main``
+    element marks its bounds, and its text stays whole even where other pages
+    repeat it.  Of several such elements the one with most text counts.  Pages
+    without one give what their slot holds apart from the template and side
+    parts.  Unclosed elements end with the one around them.
     """
-    parts = list(tokens(page))
-    names = {name for kind, name, _ in parts if kind == "open"}
-    root = next((name for name in ("article", "main") if name in names), None)
-    blocks: list[str] = []
-    now: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, inside the root, inside a side part
-
-    def end() -> None:
-        block = SPACE.sub(" ", html.unescape("".join(now))).strip()
-        if block:
-            blocks.append(block)
-        now.clear()
-
-    for kind, name, key in parts:
-        inside, aside = (stack[-1][1], stack[-1][2]) if stack else (root is None, False)
+    top = at = Element()
+    elements: list[Element] = []
+    pieces: list[tuple[Element, str, bool]] = []  # element, text or "" where a block ends, whether the template has it
+    for kind, name, key in tokens(page):
         if kind == "text":
-            if inside and not aside and not (root is None and template and key.strip() and _key(kind, key) in template):
-                now.append(name)
+            fixed = bool(template and key.strip()) and _key(kind, key) in template
+            pieces.append((at, name, fixed))
+            if not fixed and not at.aside:
+                at.size += len(name.strip())
             continue
         if name in BLOCKS or name in ASIDE_TAGS:
-            end()
+            pieces.append((at, "", False))
         elif name == "br":
-            now.append(" ")
+            pieces.append((at, " ", False))
         if kind == "open" and name not in VOID:
-            if name == "p" and stack and stack[-1][0] == "p":
-                stack.pop()
-            # A header inside the article holds its title; names of the page's frame don't count.
-            side = name in ASIDE_TAGS and not (name == "header" and inside and root) or bool(
-                name not in ("html", "body", root) and ASIDE_NAMES.search(key[len(name):]))
-            stack.append((name, inside or name == root, aside or side))
+            if name == "p" and at.name == "p":
+                at = at.parent
+            at = Element(name, key.split(" ")[1:], bool(template) and _key(kind, key) in template, at)
+            elements.append(at)
         elif kind == "close":
-            at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if at is not None:
-                del stack[at:]
-    end()
-    return "\n".join(blocks)
+            ended = next((e for e in at.path() if e.name == name), None)
+            if ended:
+                ended.closed, at = True, ended.parent
+    for element in reversed(elements):  # those inside come before those around them
+        element.parent.size += element.size
+        element.parent.titled |= element.titled
+    root = _article(top, elements)
+    inside = {top: root is top}
+    for element in elements:
+        inside[element] = element is root or inside[element.parent] and not element.side
+    blocks, now = [], []
+    for element, text, fixed in [*pieces, (top, "", False)]:
+        if not text:
+            blocks.append("".join(now))
+            now = []
+        elif inside[element] and (root.whole or not fixed):
+            now.append(text)
+    blocks = [SPACE.sub(" ", html.unescape(block)).strip() for block in blocks]
+    return "\n".join(block for block in blocks if block)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
