@@ -171,3 +171,25 @@ def test_empty_tables(docs, tokenizers):
                 mixing.mix_documents(none), bpe.encode_documents(none, path), latent_model.text_likelihoods(none, F.lit(True)),
                 quality_model.quality_scores(none, none.select("doc_id", F.lit(1).alias("quality")))):
         assert out.count() == 0
+
+
+def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
+    """Tiles of four sets find the same groups as comparing all pairs."""
+    monkeypatch.setattr(near_dedup, "TILE_SETS", 4)
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(40):
+        own = [f"w{k}" for k in range(200)]
+        for k in rng.choice(200, rng.integers(2, 9), replace=False):
+            own[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(own)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(196)} for _, t in rows]
+    group = list(range(40))
+    for _ in rows:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 75 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    out = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in out} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 40
