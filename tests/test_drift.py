@@ -178,3 +178,24 @@ def test_frozen_reduction_gives_the_same_daily_drift(spark, monkeypatch, per_ran
     frozen = sorted(map(tuple, D.daily_drift(base, cur, ["x", "y"], reduced=D.BaselineReduction.load(spark, path)).collect()))
     assert [(a[0], a[1], a[3]) for a in direct] == [(b[0], b[1], b[3]) for b in frozen]
     assert [a[2] for a in direct] == pytest.approx([b[2] for b in frozen], rel=1e-12)
+
+
+def test_frozen_reduction_holds_no_row_for_each_value(spark, tmp_path):
+    base = spark.range(3000).select(F.rand(3).alias("x"), F.rand(4).alias("y"))
+    D.BaselineReduction.of(base, ["x", "y"]).save(str(tmp_path / "r"))
+    tables = [p for p in (tmp_path / "r").iterdir()]
+    assert len(tables) >= 3
+    assert sum(spark.read.parquet(str(p)).count() for p in tables) < 10
+
+
+def test_ranges_agree_with_brute_force_on_repeated_and_missing_values(spark):
+    rng = np.random.default_rng(21)
+    base = np.r_[np.zeros(500), np.round(rng.normal(0, 2, 300), 1), np.full(40, -7.5)]
+    current = np.r_[np.zeros(30), rng.normal(5, 3, 50), [np.nan, -20.0, 90.0]]
+    frames = [spark.createDataFrame([(float(v),) for v in x] + [(None,)], "x double") for x in (base, current)]
+    area, gap = brute(base, current[~np.isnan(current)])
+    for ends in ([], [0.0], [-7.5, 0.0, 0.0, 3.0], [-50.0, 100.0]):
+        got = D.compare_by_range(*frames, None, {"x": np.array(ends, float)}, ["x"]).first()
+        assert (got["n"], got["m"]) == (840, 82)
+        assert (got["distance"], got["statistic"]) == pytest.approx((area, gap), rel=1e-12), ends
+    assert D.choose_drift_test(frames[0], ["x"]).first()["distinct_values"] == len(set(base))
