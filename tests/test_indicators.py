@@ -136,3 +136,11 @@ def test_rsi_bounded_on_landed_quotes(spark, data_root):
 
     r = PJ.rsi_job(spark, os.path.join(data_root, "sf0.001")).agg(F.min("rsi_14"), F.max("rsi_14")).first()
     assert 0.0 <= r[0] <= r[1] <= 100.0
+
+
+def test_only_narrow_rows_move_after_the_exponential_averages(spark):
+    clean = spark.createDataFrame([], "ticker string, date date, close double, returns double")
+    plan = I.build_features(clean)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (line,) = [k for k, text in enumerate(plan) if "FlatMapGroupsInPandas" in text]
+    assert any("Window" in text for text in plan[:line])
+    assert not any("Window" in text for text in plan[line:])

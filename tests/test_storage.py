@@ -55,3 +55,12 @@ def test_bucket_count_has_its_own_copy(spark):
     b = shared_by_ticker(spark, folder, build, buckets=5)
     assert sorted(a.collect()) == sorted(b.collect())
     assert os.path.isdir(folder + "/buckets=3") and os.path.isdir(folder + "/buckets=5")
+
+
+def test_missing_share_writes_no_scored_panel(spark, data_root, monkeypatch):
+    from tidecast.plans import monitor_jobs
+
+    written = []
+    monkeypatch.setattr(monitor_jobs, "shared_by_ticker", lambda *args: written.append(args) or args[2]())
+    assert monitor_jobs.missing_share_job(spark, f"{data_root}/sf0.001").count() > 0
+    assert not written
