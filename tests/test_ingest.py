@@ -47,3 +47,15 @@ def test_wide_layout_round_trip(spark):
     assert set(wide.columns) == {"trade_date", "close|A", "close|B"}
     back = sorted(map(tuple, Q.flatten_wide_quotes(wide).collect()))
     assert back == [("A", dt.date(2024, 1, 2), 1.0), ("B", dt.date(2024, 1, 3), 2.0)]
+
+
+def test_wide_quotes_are_flattened_download_by_download(spark, data_root, monkeypatch):
+    from tidecast.plans.ingest_jobs import flatten_wide_quotes_job, upsert_quote_snapshot_job
+
+    widths, widen = [], Q.widen_closes
+    monkeypatch.setattr(Q, "widen_closes", lambda panel, tickers: widths.append(len(tickers)) or widen(panel, tickers))
+    root = f"{data_root}/sf0.01"
+    got = flatten_wide_quotes_job(spark, root, tickers_each=5)
+    want = upsert_quote_snapshot_job(spark, root).where("close is not null").select("ticker", "trade_date", "close")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert len(widths) > 1 and sum(widths) == want.select("ticker").distinct().count()
