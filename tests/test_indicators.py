@@ -140,7 +140,21 @@ def test_rsi_bounded_on_landed_quotes(spark, data_root):
 
 def test_only_narrow_rows_move_after_the_exponential_averages(spark):
     clean = spark.createDataFrame([], "ticker string, date date, close double, returns double")
-    plan = I.build_features(clean)._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    (line,) = [k for k, text in enumerate(plan) if "FlatMapGroupsInPandas" in text]
-    assert any("Window" in text for text in plan[:line])
-    assert not any("Window" in text for text in plan[line:])
+    for table in (I.build_features(clean), S.make_supervised(clean)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        (line,) = [k for k, text in enumerate(plan) if "MapInArrow" in text]
+        assert not any("Window" in text for text in plan[:line])
+        # The only window numbers the rows of a series; none adds up trailing rows.
+        (window,) = [text for text in plan[line:] if "Window" in text]
+        assert "row_number()" in window
+
+
+def test_feature_pass_equals_single_indicators(spark, monkeypatch):
+    rows = _random_panel(tickers=[f"T{k}" for k in range(9)], n=75) + daily("2023-01-02", [5.0] * 70, ticker="FLAT")
+    clean = clean_of(spark, rows + daily("2023-01-02", [7.0, 8.0], ticker="SHORT"))
+    single = clean.select("ticker", "date", *I.lag_columns(), I.sma_column(10), I.sma_column(50), *I.bollinger_columns(),
+                          I.rsi_column(), I.roc_column())
+    monkeypatch.setattr(I, "ROWS_AT_ONCE", 100)  # several cuts between series
+    table = I.indicator_table(clean, calendar=False).select(*single.columns)
+    a, b = (df.toPandas().sort_values(["ticker", "date"]).reset_index(drop=True) for df in (table, single))
+    pd.testing.assert_frame_equal(a, b, rtol=1e-12)
