@@ -199,3 +199,18 @@ def test_ranges_agree_with_brute_force_on_repeated_and_missing_values(spark):
         assert (got["n"], got["m"]) == (840, 82)
         assert (got["distance"], got["statistic"]) == pytest.approx((area, gap), rel=1e-12), ends
     assert D.choose_drift_test(frames[0], ["x"]).first()["distinct_values"] == len(set(base))
+
+
+def test_baseline_is_summarised_in_one_pass_and_counted_once(spark):
+    from tidecast.operators.value_ranges import compare_by_range, summaries
+
+    rng = np.random.default_rng(4)
+    x = np.r_[rng.normal(5, 2, 3000), np.full(500, 9.0)]
+    base = spark.createDataFrame([(float(v), None if k % 3 else float(k)) for k, v in enumerate(x)], "x double, y double").repartition(5)
+    stats = {r["column_name"]: r for r in summaries(base, 7, ["x", "y"]).collect()}
+    assert stats["x"]["n"] == 3500 and stats["y"]["n"] == 1167
+    assert stats["x"]["std"] == pytest.approx(x.std()) and stats["x"]["total"] == pytest.approx(x.sum())
+    assert np.allclose(stats["x"]["bounds"], np.quantile(x, np.arange(1, 7) / 7), atol=0.1)
+    ends = {c: np.array(r["bounds"]) for c, r in stats.items()}
+    plan = compare_by_range(base, base, None, ends, ["x", "y"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 4  # counts and values, each of two tables
