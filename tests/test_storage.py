@@ -64,3 +64,12 @@ def test_missing_share_writes_no_scored_panel(spark, data_root, monkeypatch):
     monkeypatch.setattr(monitor_jobs, "shared_by_ticker", lambda *args: written.append(args) or args[2]())
     assert monitor_jobs.missing_share_job(spark, f"{data_root}/sf0.001").count() > 0
     assert not written
+
+
+def test_recent_dates_work_out_the_features_once(spark, data_root):
+    import os
+
+    from tidecast.plans import monitor_jobs as MJ
+
+    plan = MJ.recent_dates_job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan
