@@ -214,3 +214,12 @@ def test_baseline_is_summarised_in_one_pass_and_counted_once(spark):
     ends = {c: np.array(r["bounds"]) for c, r in stats.items()}
     plan = compare_by_range(base, base, None, ends, ["x", "y"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 4  # counts and values, each of two tables
+
+
+def test_counting_a_few_distinct_values_chooses_the_same_tests(spark):
+    rows = [(float(i % 2), float(i % 5), float(i % 6), float(i), None) for i in range(1_500)]
+    table = spark.createDataFrame(rows, "two double, five double, six double, many double, none double").repartition(3)
+    for part in (table, table.limit(900)):
+        every, few = ({r["column_name"]: r for r in D.choose_drift_test(part, table.columns, up_to).collect()} for up_to in (None, 6))
+        assert {c: r["test"] for c, r in every.items()} == {c: r["test"] for c, r in few.items()}
+        assert {c: r["distinct_values"] for c, r in few.items()} == {"two": 2, "five": 5, "six": 6, "many": 6, "none": 0}

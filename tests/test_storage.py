@@ -2,6 +2,7 @@ import hashlib
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,3 +74,22 @@ def test_recent_dates_work_out_the_features_once(spark, data_root):
 
     plan = MJ.recent_dates_job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" not in plan
+
+
+@pytest.fixture
+def fresh_root(tmp_path, data_root):
+    """Landed quotes without anything derived from them yet."""
+    os.symlink(f"{data_root}/sf0.001/quotes.parquet", tmp_path / "quotes.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", ["refresh_drift_report_job"])
+def test_daily_metrics_write_current_rows_only(spark, fresh_root, monkeypatch, job):
+    from tidecast.plans import monitor_jobs
+
+    written = []
+    monkeypatch.setattr(monitor_jobs, "shared_by_ticker", lambda *args: written.append(args[2]()) or written[-1])
+    assert getattr(monitor_jobs, job)(spark, fresh_root).count() > 0
+    baseline = monitor_jobs.establish_drift_baseline_job(spark, fresh_root)
+    (rows,) = written
+    assert rows.agg({"date": "min"}).first()[0] > baseline.agg({"date": "max"}).first()[0]
