@@ -83,6 +83,16 @@ def fresh_root(tmp_path, data_root):
     return str(tmp_path)
 
 
+def test_a_baseline_is_written_once(spark, fresh_root, monkeypatch):
+    """Freezing the baseline writes its own rows alone, not the scored panel before."""
+    from tidecast.plans import monitor_jobs
+
+    written = []
+    monkeypatch.setattr(monitor_jobs, "shared_by_ticker", lambda *args: written.append(args) or args[2]())
+    assert monitor_jobs.establish_drift_baseline_job(spark, fresh_root).count() > 0
+    assert not written
+
+
 @pytest.mark.parametrize("job", ["refresh_drift_report_job"])
 def test_daily_metrics_write_current_rows_only(spark, fresh_root, monkeypatch, job):
     from tidecast.plans import monitor_jobs
