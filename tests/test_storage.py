@@ -93,7 +93,7 @@ def test_a_baseline_is_written_once(spark, fresh_root, monkeypatch):
     assert not written
 
 
-@pytest.mark.parametrize("job", ["refresh_drift_report_job", "metric_series_job"])
+@pytest.mark.parametrize("job", ["refresh_drift_report_job", "metric_series_job", "ticker_count_range_job"])
 def test_daily_metrics_write_current_rows_only(spark, fresh_root, monkeypatch, job):
     from tidecast.plans import monitor_jobs
 
