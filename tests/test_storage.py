@@ -103,3 +103,14 @@ def test_daily_metrics_write_current_rows_only(spark, fresh_root, monkeypatch, j
     baseline = monitor_jobs.establish_drift_baseline_job(spark, fresh_root)
     (rows,) = written
     assert rows.agg({"date": "min"}).first()[0] > baseline.agg({"date": "max"}).first()[0]
+
+
+@pytest.mark.parametrize("job", ["category_test_drift_job", "ks_drift_job"])
+def test_a_test_of_one_ticker_works_out_its_series_only(spark, data_root, monkeypatch, job):
+    from tidecast.operators import indicators
+    from tidecast.plans import monitor_jobs
+
+    seen, whole = [], indicators._map_series
+    monkeypatch.setattr(indicators, "_map_series", lambda df, *args, **more: seen.append(df) or whole(df, *args, **more))
+    assert getattr(monitor_jobs, job)(spark, f"{data_root}/sf0.001").count() > 0
+    assert [r[0] for df in seen for r in df.select("ticker").distinct().collect()] == [monitor_jobs.HOT_TICKER]
