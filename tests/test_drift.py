@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.stats import chi2_sf_scalar, kolmogorov_pvalue
 from tidecast.operators import drift as D
+from tidecast.operators import value_ranges
 
 
 def long_df(spark, values, group=None):
@@ -223,3 +224,12 @@ def test_counting_a_few_distinct_values_chooses_the_same_tests(spark):
         every, few = ({r["column_name"]: r for r in D.choose_drift_test(part, table.columns, up_to).collect()} for up_to in (None, 6))
         assert {c: r["test"] for c, r in every.items()} == {c: r["test"] for c, r in few.items()}
         assert {c: r["distinct_values"] for c, r in few.items()} == {"two": 2, "five": 5, "six": 6, "many": 6, "none": 0}
+
+
+def test_keys_that_lie_close_together_are_counted_without_sorting(monkeypatch):
+    rng = np.random.default_rng(6)
+    close, far = rng.integers(19_000, 19_500, 5000), rng.integers(-10**12, 10**12, 50).repeat(2)
+    wanted = [np.unique(keys, return_counts=True) for keys in (close, far)]
+    assert all(np.array_equal(a, b) for a, b in zip(value_ranges._key_counts(far), wanted[1]))
+    monkeypatch.setattr(value_ranges.np, "unique", lambda *a, **k: pytest.fail("keys were sorted"))
+    assert all(np.array_equal(a, b) for a, b in zip(value_ranges._key_counts(close), wanted[0]))
