@@ -110,3 +110,12 @@ def test_serve_one_answer_per_request(spark):
     assert b["meta"] == {"request_id": "sym-ok", "ticker": "SYM", "model_run_id": "run1"}
     assert len(b["data"]["past"]) == 3 and len(b["data"]["forecast"]) == 5
     assert b["data"]["past"] == sorted(b["data"]["past"], key=lambda x: x["date"])
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_request_histories_are_deduplicated_without_sorting(spark):
+    checked = SV.request_checks(parse_requests(requests_df(spark))).localCheckpoint()
+    assert "SortAggregate" not in physical_plan(SV.data_histories(checked))

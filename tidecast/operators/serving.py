@@ -53,8 +53,8 @@ def data_histories(checked: DataFrame) -> DataFrame:
     rows = explode_request_series(ok.select("request_id", "ticker", "series", "n_dates", "n_closes"))
     # A request's series is its own panel: the position is the landing order.
     panel = rows.select(F.col("request_id").alias("ticker"), "date", "close", F.col("pos").alias("seq"))
-    first = panel.groupBy("ticker", "date").agg(F.min(F.struct("seq", "close")).alias("k")).select(
-        "ticker", "date", F.col("k.close").alias("close"))
+    # min_by on plain columns is a hash aggregate; a minimum of structs would sort all rows.
+    first = panel.groupBy("ticker", "date").agg(F.min_by("close", "seq").alias("close"))
     return C.daily_returns(first).where(F.col("returns").isNotNull())
 
 
