@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import daily
 from tidecast.ml.linear_chain import fixed_chain
 from tidecast.operators import clean as C
+from tidecast.operators import forecast as FC
 from tidecast.operators import registry as R
 from tidecast.operators import serving as SV
 from tidecast.sources.requests import explode_request_series, parse_requests
@@ -119,3 +120,8 @@ def physical_plan(df):
 def test_request_histories_are_deduplicated_without_sorting(spark):
     checked = SV.request_checks(parse_requests(requests_df(spark))).localCheckpoint()
     assert "SortAggregate" not in physical_plan(SV.data_histories(checked))
+
+
+def test_last_observations_are_found_without_sorting(spark):
+    clean = clean_panel(spark)
+    assert "Sort" not in physical_plan(FC.last_observation(clean.select("ticker", "date", "close").localCheckpoint()))
