@@ -125,3 +125,17 @@ def test_request_histories_are_deduplicated_without_sorting(spark):
 def test_last_observations_are_found_without_sorting(spark):
     clean = clean_panel(spark)
     assert "Sort" not in physical_plan(FC.last_observation(clean.select("ticker", "date", "close").localCheckpoint()))
+
+
+def test_packing_reads_the_answers_once(spark):
+    day = dt.date(2024, 1, 2)
+    responses = spark.createDataFrame([("r1", "ok", "m", k, day, 0.1, 2.0) for k in range(1, 6)],
+                                      "request_id string, status string, model_run_id string, step int, date date, returns double, close double").localCheckpoint()
+    parsed = spark.createDataFrame([("r1", "AAA", 1)], "request_id string, ticker string, past_horizon int")
+    histories = spark.createDataFrame([("r1", day, 1.0), ("r1", day - dt.timedelta(days=1), 3.0)], "request_id string, date date, close double")
+    packed = SV.pack_responses(responses, parsed, histories)
+    reads = [line for line in packed._jdf.queryExecution().optimizedPlan().toString().split("\n") if "LogicalRDD" in line and "model_run_id" in line]
+    assert len(reads) == 1
+    body = json.loads(packed.head()["body"])
+    assert body["meta"] == {"request_id": "r1", "ticker": "AAA", "model_run_id": "m"}
+    assert body["data"]["past"] == [{"date": "2024-01-02", "close": 1.0}] and len(body["data"]["forecast"]) == 5

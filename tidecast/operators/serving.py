@@ -159,21 +159,21 @@ def pack_responses(responses: DataFrame, parsed: DataFrame, histories: DataFrame
     Past rows are cut with a per-request group limit before packing, so no
     request's whole history is gathered unless it asked for it."""
     ok = responses.where(F.col("status") == "ok")
-    meta = ok.select("request_id", "model_run_id").distinct().join(
-        parsed.select("request_id", "ticker", "past_horizon"), "request_id")
     from pyspark.sql import Window
 
     w = Window.partitionBy("request_id").orderBy(F.col("date").desc())
-    past = (histories.join(meta.select("request_id", "past_horizon"), "request_id")
+    past = (histories.join(parsed.select("request_id", "past_horizon"), "request_id")
             .withColumn("_rank", F.row_number().over(w))
             .where((F.col("past_horizon") == 0) | (F.col("_rank") <= F.col("past_horizon"))))
     past_arr = past.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"),
                                              F.col("close").alias("close")))).alias("past"))
+    # The forecasts are worked out where they are read, so one aggregate reads them.
     fc_arr = ok.groupBy("request_id").agg(
+        F.first("model_run_id").alias("model_run_id"),
         F.sort_array(F.collect_list(F.struct("step", F.date_format("date", "yyyy-MM-dd").alias("date"),
                                              "returns", "close"))).alias("fc"))
-    j = meta.join(past_arr, "request_id", "left").join(fc_arr, "request_id")
+    j = fc_arr.join(parsed.select("request_id", "ticker"), "request_id").join(past_arr, "request_id", "left")
     body = F.to_json(F.struct(
         F.struct("request_id", "ticker", "model_run_id").alias("meta"),
         F.struct(
